@@ -14,17 +14,17 @@ class DuplicateKeyError(ValueError):
     """A change batch has a NULL or repeated key, so a merge by that key would be ambiguous."""
 
 
-def check_unique_keys(df: DataFrame, key: str, what: str = "batch") -> None:
+def check_unique_keys(df: DataFrame, key: str | Sequence[str], what: str = "batch") -> None:
     """Raise when ``df`` holds a NULL or repeated ``key`` (one small distributed job)."""
     bad = duplicate_keys(df, key).limit(1).collect()
     if bad:
-        raise DuplicateKeyError(f"{what} has a NULL or repeated {key}: {bad[0][key]!r}")
+        raise DuplicateKeyError(f"{what} has a NULL or repeated key {key}: {tuple(bad[0])!r}")
 
 
 def upsert(
     target: DataFrame,
     changes: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     columns: Sequence[str] | None = None,
     validate: bool = True,
 ) -> DataFrame:
@@ -43,10 +43,14 @@ def upsert(
         check_unique_keys(changes, key)
     out_cols = target.columns
     types = dict(target.dtypes)
+    keys = [key] if isinstance(key, str) else list(key)
     if columns is None:
         batch = changes.select(*[F.col(c).cast(types[c]).alias(c) for c in out_cols])
-        kept = target.join(batch.select(key), key, "left_anti").select(*out_cols)
+        kept = target.join(batch.select(*keys), keys, "left_anti").select(*out_cols)
         return kept.unionByName(batch)
+    if len(keys) != 1:
+        raise ValueError("a merge of selected columns needs a single key column")
+    key = keys[0]
     write = list(dict.fromkeys([key, *columns]))
     missing = [c for c in write if c not in types]
     if missing:

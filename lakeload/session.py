@@ -6,6 +6,8 @@ Jobs write tables and lineage cuts under the folder the cluster names in ``spark
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: a UTC clock (timestamps are zone-less), adaptive execution with
@@ -29,11 +31,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints: ``spark.checkpoint.dir``.
 
-    ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting both count.
+    ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting both count. When
+    neither is set and Spark runs in local mode (one machine, as in tests), a new folder under the
+    system's temporary directory is taken and set as the checkpoint folder; on a cluster the folder
+    must be named, since a machine-local folder is not visible to other executors.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="lakeload-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "

@@ -26,8 +26,10 @@ from lakeload.session import shared_dir
 _PREFIX = "run="
 
 
-def run_stamp(run_at: _dt.datetime | str) -> str:
-    """Sortable text form of a run time, used in version folder names."""
+def run_stamp(run_at: _dt.datetime | str | int) -> str:
+    """Sortable text form of a run time (or of a stream's batch number), used in folder names."""
+    if isinstance(run_at, int):
+        return f"{run_at:021d}"
     if isinstance(run_at, str):
         run_at = _dt.datetime.fromisoformat(run_at)
     return run_at.strftime("%Y%m%dT%H%M%S%f")
@@ -118,6 +120,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, df: DataFrame, layer: str, table: str, part) -> None:
+        """Add ``df`` as the part written by ``part`` (a run time or batch number) of an append-only
+        table. A part already committed is not written again, so replaying a part is a no-op."""
+        if not self.has_run(layer, table, part):
+            self.write(df, layer, table, part)
+
+    def read_parts(self, layer: str, table: str, schema=None) -> DataFrame | None:
+        """All committed parts of an append-only table, one per part (the newest attempt)."""
+        latest: dict[str, str] = {}
+        for name in self.versions(layer, table):
+            latest[name[len(_PREFIX):].split("_", 1)[0]] = name
+        paths = [f"{self.table_dir(layer, table)}/{n}" for n in sorted(latest.values())]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
     def register_views(self, layers=("bronze", "silver")) -> None:
         """Expose the newest version of every table as a temporary view ``<layer>_<table>``."""
         for layer in layers:
