@@ -23,6 +23,11 @@ def product_category_from_name(spark: SparkSession, source_dir: str) -> DataFram
     train = known.where(F.col("product_id") % HOLD_OUT_EVERY != 0).select(
         "product_name", F.col("category_id").cast("string").alias("category")
     ).where(F.col("product_name").isNotNull())
+    # The category names themselves are labelled examples too ("Display Panel" -> its id).
+    named = src.read("categories").where(F.col("category_id").isNotNull() & F.col("category_name").isNotNull())
+    train = train.unionByName(
+        named.select(F.col("category_name").alias("product_name"), F.col("category_id").cast("string").alias("category"))
+    )
     scored = predict_category(
         train, products.select("product_id", F.coalesce("product_name", F.lit("")).alias("product_name")),
         "product_name", "category", "predicted",

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler, IndexToString
+from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,15 +14,27 @@ from pyspark.sql import types as T
 from lakeload.functions.text import strip
 
 
+# Words plus the name's last word and last two words, which name the kind of product.
+_TERMS = """
+SELECT *, concat(
+    __words,
+    CASE WHEN size(__words) > 0 THEN array(concat('last:', __words[size(__words) - 1])) ELSE array() END,
+    CASE WHEN size(__words) > 1
+         THEN array(concat('last2:', __words[size(__words) - 2], ' ', __words[size(__words) - 1]))
+         ELSE array() END
+) AS __terms FROM __THIS__
+"""
+
+
 def name_category_model(text: str, label: str, smoothing: float = 0.5) -> Pipeline:
-    """A text classifier: lower-cased words and word pairs, hashed counts weighted by IDF, and a
-    multinomial naive Bayes over them. Case and padding of the text do not matter."""
+    """A text classifier: lower-cased words, and the last word and word pair of the name, as
+    hashed counts weighted by IDF, with a multinomial naive Bayes over them. Case and padding of
+    the text do not matter."""
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, lower({text}) AS __text FROM __THIS__"),
             RegexTokenizer(inputCol="__text", outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            NGram(n=2, inputCol="__words", outputCol="__pairs"),
-            SQLTransformer(statement="SELECT *, concat(__words, __pairs) AS __terms FROM __THIS__"),
+            SQLTransformer(statement=_TERMS),
             HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=1 << 18),
             IDF(inputCol="__tf", outputCol="__features"),
             StringIndexer(inputCol=label, outputCol="__label", handleInvalid="error"),

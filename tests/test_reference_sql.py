@@ -25,7 +25,7 @@ def job(name: str):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("folder", ["sf0.001"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     assert_same_rows(job(name)(spark, path), duck(path), SQL[name])
