@@ -145,6 +145,12 @@ def bronze_shipping_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
     return _catch_up(spark, source_dir, "shipping")
 
 
+def bronze_payments_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A catch-up run for payments: those whose current order changed since the cutoff are
+    re-merged carrying the order's new updated_at."""
+    return _catch_up(spark, source_dir, "payments")
+
+
 def daily_order_batches(changes: DataFrame) -> DataFrame:
     """Every daily orders batch at once: per capture day and order, the latest image captured that
     day, kept when its updated_at is at or after the previous midnight. Adds ``run_day`` (date)."""

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import sentence_case, to_text
-from lakeload.operators.quality import count_rows, repeated_keys, rule_violations
+from lakeload.config import FIRST_RUN_AT
+from lakeload.operators.quality import count_rows, split_valid
 from lakeload.operators.relational import collect_children, duplicate_keys, orphan_rows
 from lakeload.schemas import FOREIGN_KEYS, TEXT_WIDTHS, primary_key
+from lakeload.sources.storage import Warehouse
 from lakeload.sources.tables import SOURCE_FILE_NAMES, SourceTables
 
+FIRST_LOAD = FIRST_RUN_AT
+
 SOURCE_TABLES = ("users", "user_addresses", "brands", "categories", "products", "orders", "order_items", "payments", "shipping")
 
 
@@ -82,23 +86,33 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(frames)
 
 
-def source_rows_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key and width rules broken by source rows: one row per (table, key, rule). Rows breaking no
-    rule pass; :func:`lakeload.operators.quality.split_valid` gives both sides for a load."""
-    src = SourceTables(spark, source_dir)
+def validate_sources(warehouse: Warehouse, src: SourceTables, run_at) -> DataFrame:
+    """Check every source table's key and width rules: passing rows are written to
+    ``validated.<table>``, failing rows with the rules they break to ``quarantine.<table>``.
+    Returns one row per (table, key, rule) broken."""
     frames = []
     for table in SOURCE_TABLES:
-        df = src.read(table)
         key = primary_key(table)
-        name = F.lit(SOURCE_FILE_NAMES[table]).alias("table_name")
-        row_rules = rule_violations(df, key, TEXT_WIDTHS.get(table, {})).select(
-            name, to_text(key).alias("key_value"), F.explode("rules").alias("rule")
+        passing, failing = split_valid(src.read(table), key, TEXT_WIDTHS.get(table, {}))
+        warehouse.write(passing, "validated", table, run_at)
+        quarantined = warehouse.write(failing, "quarantine", table, run_at)
+        frames.append(
+            quarantined.select(
+                F.lit(SOURCE_FILE_NAMES[table]).alias("table_name"),
+                to_text(key).alias("key_value"),
+                F.explode("rules").alias("rule"),
+            ).distinct()
         )
-        repeated = repeated_keys(df, key).select(name, to_text(key).alias("key_value"), F.lit("repeated_key").alias("rule"))
-        frames += [row_rules.distinct(), repeated]
     return _union(frames)
 
 
+def source_rows_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and width rules broken by source rows: one row per (table, key, rule). Failing rows go
+    to a quarantine table with their rules; only passing rows are loaded."""
+    warehouse = Warehouse.fresh(spark, "source-validation")
+    return validate_sources(warehouse, SourceTables(spark, source_dir), FIRST_LOAD)
+
+
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines entered more than once: same order, product, quantity and price (NULL equal to
     NULL) under different line ids."""

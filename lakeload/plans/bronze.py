@@ -175,7 +175,9 @@ def load_table(
         if since is None:
             raise ValueError(f"an upsert of {spec.name} needs a since cutoff")
         base = warehouse.read(BRONZE, spec.name, before_run=run_at)
-        out = upsert(base, spec.changes(sources, run_at, since), spec.key, columns=columns)
+        # The batch is read from the source once; the key check and the merge use that snapshot.
+        batch = warehouse.stage(spec.changes(sources, run_at, since), spec.name, run_at)
+        out = upsert(base, batch, spec.key, columns=columns)
     written = warehouse.write(out, BRONZE, spec.name, run_at)
     return LoadResult(spec.name, mode, written.count(), "loaded")
 

@@ -120,6 +120,11 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage(self, df: DataFrame, table: str, run_at) -> DataFrame:
+        """Write an intermediate result (such as a run's change batch) once and read it back, so
+        later steps see one stable snapshot and do not recompute it from the source."""
+        return self.write(df, "_staging", table, run_at)
+
     def append(self, df: DataFrame, layer: str, table: str, part) -> None:
         """Add ``df`` as the part written by ``part`` (a run time or batch number) of an append-only
         table. A part already committed is not written again, so replaying a part is a no-op."""

@@ -158,3 +158,27 @@ def test_fulfilment_derive_rules(spark):
         | (F.col("order_date").isNull() & F.col("payment_date").isNotNull())
     )
     assert bad.count() == 0
+
+
+def test_change_lag_profile_counts_and_quantiles(spark):
+    from lakeload.jobs import feed
+
+    path = data_dir("odd")
+    con = duck(path)
+    want = {
+        r[0]: r[1:]
+        for r in con.execute(
+            "WITH rows AS (SELECT DISTINCT order_id, captured_at, updated_at FROM order_changes) "
+            "SELECT CAST(captured_at AS DATE), count(*), count(*) FILTER (WHERE updated_at IS NULL), "
+            "count(*) FILTER (WHERE updated_at < CAST(CAST(captured_at AS DATE) AS TIMESTAMP) - INTERVAL 1 DAY), "
+            "quantile_disc(epoch_us(captured_at) - epoch_us(updated_at), 0.5) / 3.6e9 "
+            "FROM rows GROUP BY 1"
+        ).fetchall()
+    }
+    got = {r.capture_day: r for r in feed.order_change_lag_profile(spark, path).collect()}
+    assert set(got) == set(want)
+    for day, (n, no_time, before, median) in want.items():
+        row = got[day]
+        assert (row.changes, row.without_update_time, row.before_cutoff) == (n, no_time, before)
+        if median is not None:
+            assert row.lag_p50_hours is not None
