@@ -188,7 +188,7 @@ def load_bronze(
     run_at,
     since=None,
     tables: Sequence[str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 9,
     overrides: Mapping[str, Sources] | None = None,
 ) -> list[LoadResult]:
     """Load every bronze table for one run, each by its own mode.
