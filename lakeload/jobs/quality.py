@@ -3,6 +3,7 @@ order totals, fulfilment consistency and label profiles."""
 
 from __future__ import annotations
 
+import concurrent.futures as _cf
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,19 +91,21 @@ def validate_sources(warehouse: Warehouse, src: SourceTables, run_at) -> DataFra
     """Check every source table's key and width rules: passing rows are written to
     ``validated.<table>``, failing rows with the rules they break to ``quarantine.<table>``.
     Returns one row per (table, key, rule) broken."""
-    frames = []
-    for table in SOURCE_TABLES:
+
+    def one(table: str) -> DataFrame:
         key = primary_key(table)
         passing, failing = split_valid(src.read(table), key, TEXT_WIDTHS.get(table, {}))
         warehouse.write(passing, "validated", table, run_at)
         quarantined = warehouse.write(failing, "quarantine", table, run_at)
-        frames.append(
-            quarantined.select(
-                F.lit(SOURCE_FILE_NAMES[table]).alias("table_name"),
-                to_text(key).alias("key_value"),
-                F.explode("rules").alias("rule"),
-            ).distinct()
-        )
+        return quarantined.select(
+            F.lit(SOURCE_FILE_NAMES[table]).alias("table_name"),
+            to_text(key).alias("key_value"),
+            F.explode("rules").alias("rule"),
+        ).distinct()
+
+    # Tables are checked independently, as concurrent Spark jobs.
+    with _cf.ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        frames = list(pool.map(one, SOURCE_TABLES))
     return _union(frames)
 
 

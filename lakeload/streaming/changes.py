@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lakeload.config import SOURCE_SYSTEM
 from lakeload.functions.text import sentence_case
@@ -121,54 +119,35 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-_STATE_SCHEMA = T.StructType(
-    [T.StructField("high_water", T.LongType()), T.StructField("seen", T.ArrayType(T.LongType()))]
-)
 
 
-def judge_changes(late_after_hours: int = 48):
-    """The per-order state function: rows in capture order, judged against the greatest update
-    time seen so far for the order (its exported row's included). It refers to nothing outside
-    itself but pandas, so executors can run it without this package installed."""
-    late_after = late_after_hours * 3600 * 1_000_000
-
-    def _micros(value):
-        if value is None or pd.isna(value):
-            return None
-        return int(pd.Timestamp(value).value // 1000)
-
-    def judge(key, frames, state):
-        if state.exists:
-            high_water, seen = state.get
-            seen = set(seen or [])
-        else:
-            high_water, seen = None, set()
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("captured_at", kind="stable")
-        out = []
-        for row in rows.itertuples(index=False):
-            cap = _micros(row.captured_at)
-            if cap in seen:
-                continue
-            seen.add(cap)
-            upd = _micros(row.updated_at)
-            base = _micros(row.base_updated_at)
-            prior = [v for v in (high_water, base) if v is not None]
-            prior_max = max(prior) if prior else None
-            if upd is None:
-                reason = "null_updated_at"
-            elif cap - upd > late_after:
-                reason = "late"
-            elif prior_max is not None and upd < prior_max:
-                reason = "backwards"
-            else:
-                reason = None
-            if upd is not None:
-                high_water = upd if high_water is None else max(high_water, upd)
-            out.append((row.order_id, row.captured_at, row.updated_at, reason))
-        state.update((high_water, sorted(seen)))
-        yield pd.DataFrame(out, columns=["order_id", "captured_at", "updated_at", "reason"])
-
-    return judge
+def judge_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Judge one batch of distinct change rows against the per-order state (``high_water``: the
+    greatest update time seen for the order, its exported row included; ``last_captured``: the
+    latest capture already judged). Rows already judged are skipped; within the batch, rows count
+    in capture order (a window over each order's rows)."""
+    fresh = rows.join(state, "order_id", "left").where(
+        F.col("last_captured").isNull() | (F.col("captured_at") > F.col("last_captured"))
+    )
+    earlier = Window.partitionBy("order_id").orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("high_water"), F.max("updated_at").over(earlier))
+    reason = (
+        F.when(F.col("updated_at").isNull(), F.lit("null_updated_at"))
+        .when(F.col("captured_at") > F.timestamp_add("HOUR", F.lit(late_after_hours), F.col("updated_at")), F.lit("late"))
+        .when(prior.isNotNull() & (F.col("updated_at") < prior), F.lit("backwards"))
+    )
+    return fresh.select("order_id", "captured_at", "updated_at", reason.alias("reason"))
+
+
+def advance_state(state: DataFrame, judged: DataFrame) -> DataFrame:
+    """The per-order state after a batch: greatest update time and latest capture so far."""
+    seen = judged.groupBy("order_id").agg(F.max("updated_at").alias("__hw"), F.max("captured_at").alias("__cap"))
+    j = state.join(seen, "order_id", "full_outer")
+    return j.select(
+        "order_id",
+        F.greatest("high_water", "__hw").alias("high_water"),
+        F.greatest("last_captured", "__cap").alias("last_captured"),
+    )
 
 
 def stream_quarantine(
@@ -176,22 +155,31 @@ def stream_quarantine(
 ) -> DataFrame:
     """Route change rows to ``accepted`` or ``quarantine`` (with a reason): missing update time,
     captured more than 48 hours after the update, or an update time older than one already seen for
-    the order (its exported row included). Per-order state lives in the state store; each batch
-    appends its part to both tables once."""
-    base = exported_orders.select("order_id", F.col("updated_at").alias("base_updated_at"))
-    keyed = feed.join(base, "order_id", "left").select("order_id", "captured_at", "updated_at", "base_updated_at")
-    judged = keyed.groupBy("order_id").applyInPandasWithState(
-        judge_changes(), QUARANTINE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    the order (its exported row included; ties are not backwards).
+
+    Per-order state (greatest update time, latest capture judged) is a table versioned by batch
+    number. Each batch appends its judged rows to both outputs once and writes the new state last,
+    so a batch replayed after a failure finds its parts committed and recomputes the same state.
+    """
+    state_table = "quarantine_state"
+    if not warehouse.exists(STREAMS, state_table):
+        initial = exported_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+            F.max("updated_at").alias("high_water"), F.lit(None).cast("timestamp_ntz").alias("last_captured")
+        )
+        warehouse.write(initial, STREAMS, state_table, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        part = batch_id + 1
-        batch = batch.persist()
-        warehouse.append(batch.where(F.col("reason").isNull()), STREAMS, "accepted", part)
-        warehouse.append(batch.where(F.col("reason").isNotNull()), STREAMS, "quarantine", part)
-        batch.unpersist()
+        version = batch_id + 1
+        if warehouse.has_run(STREAMS, state_table, version):
+            return
+        state = warehouse.read(STREAMS, state_table, before_run=version)
+        rows = batch.select("order_id", "captured_at", "updated_at").dropDuplicates(["order_id", "captured_at"])
+        judged = warehouse.stage(judge_batch(rows, state), "quarantine_judged", version)
+        warehouse.append(judged.where(F.col("reason").isNull()), STREAMS, "accepted", version)
+        warehouse.append(judged.where(F.col("reason").isNotNull()), STREAMS, "quarantine", version)
+        warehouse.write(advance_state(state, judged), STREAMS, state_table, version)
 
-    run_available(judged.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
+    run_available(feed.writeStream.foreachBatch(apply), checkpoint)
     accepted = warehouse.read_parts(STREAMS, "accepted", QUARANTINE_SCHEMA)
     quarantined = warehouse.read_parts(STREAMS, "quarantine", QUARANTINE_SCHEMA)
     return accepted.unionByName(quarantined)
