@@ -14,7 +14,7 @@ from lakeload.jobs.common import current_orders, order_changes, source_frames
 from lakeload.jobs.orders import complete_pending
 from lakeload.operators.history import advance_many, as_of, current_versions, integrity_problems, transitions
 from lakeload.plans.bronze import SPECS, load_table
-from lakeload.plans.silver import FACTS, SILVER, clean_orders, snapshot_fact
+from lakeload.plans.silver import FACTS, clean_orders, snapshot_fact, write_history
 from lakeload.sources.storage import Warehouse
 
 # Bulk completion between the two loads of the status-history scenario.
@@ -87,7 +87,7 @@ def _daily_history(spark: SparkSession, source_dir: str) -> DataFrame:
     history = advance_many(first, events, "order_id", ["run_day"])
     last = changes.agg(F.max("captured_at")).first()[0]
     run_at = FIRST_LOAD if last is None else _dt.datetime(last.year, last.month, last.day, 0, 30)
-    return warehouse.write(history, SILVER, "fact_orders", max(run_at, FIRST_LOAD + _dt.timedelta(days=1)))
+    return write_history(warehouse, "fact_orders", history, max(run_at, FIRST_LOAD + _dt.timedelta(days=1)), closed_before=False)
 
 
 def fact_orders_history(spark: SparkSession, source_dir: str) -> DataFrame:

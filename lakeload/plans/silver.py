@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeload.config import LABEL_WIDTH
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.operators.history import snapshot_advance, snapshot_init
-from lakeload.sources.storage import Warehouse
+from lakeload.sources.storage import Warehouse, run_stamp
 
 SILVER = "silver"
 AUDIT = ("updated_at", "_ingested_at", "_source_system")
@@ -90,14 +90,57 @@ def snapshot(history: DataFrame | None, cleaned: DataFrame, key: str) -> DataFra
     return snapshot_advance(history, cleaned, key)
 
 
+# A fact's history is stored as two tables: the open versions, rewritten by every run, and the
+# closed versions, to which every run only appends the versions it closed. A run therefore writes
+# about as much as the current table, however long the history grows.
+def open_table(fact: str) -> str:
+    return f"{fact}__open"
+
+
+def closed_table(fact: str) -> str:
+    return f"{fact}__closed"
+
+
+def read_history(warehouse: Warehouse, fact: str, before_run=None) -> DataFrame | None:
+    """Every version of a fact as of its newest run (or the newest run before ``before_run``):
+    that run's open versions and the closed versions appended by it and earlier runs."""
+    stamp = warehouse.committed_stamp(SILVER, open_table(fact), before_run)
+    if stamp is None:
+        return None
+    opened = warehouse.read(SILVER, open_table(fact), before_run=before_run)
+    closed = warehouse.read_parts(SILVER, closed_table(fact), schema=opened.schema, through=stamp)
+    return closed.unionByName(opened)
+
+
+def write_history(warehouse: Warehouse, fact: str, versions: DataFrame, run_at, closed_before: bool = True) -> DataFrame:
+    """Store ``versions`` as the run's state of a fact: closed versions are appended (once per run),
+    then the open versions are written, which commits the run. With ``closed_before`` the input
+    holds only versions this run changed or opened plus all open ones (not earlier closed ones).
+    Returns the whole history as of this run."""
+    staged = warehouse.stage(versions, f"{fact}_versions", run_at)
+    closed = staged.where(F.col("valid_to").isNotNull())
+    if not closed_before:
+        previous = warehouse.committed_stamp(SILVER, open_table(fact), run_at)
+        if previous is not None:
+            earlier = warehouse.read_parts(SILVER, closed_table(fact), schema=staged.schema, through=previous)
+            closed = closed.join(earlier.select("scd_id"), "scd_id", "left_anti")
+    warehouse.append(closed, SILVER, closed_table(fact), run_at)
+    warehouse.write(staged.where(F.col("valid_to").isNull()), SILVER, open_table(fact), run_at)
+    return read_history(warehouse, fact)
+
+
 def snapshot_fact(warehouse: Warehouse, fact: str, run_at) -> DataFrame:
-    """One snapshot run of a fact: clean the newest bronze table and advance the history left by
-    the previous run; writes ``silver.<fact>`` and returns it. A run already committed is reused."""
+    """One snapshot run of a fact: clean the newest bronze table and advance the open versions left
+    by the previous run; the run's closed versions are appended and its open versions written.
+    Returns the whole history as of this run. A run already committed is not redone."""
     spec = FACTS[fact]
-    if warehouse.has_run(SILVER, fact, run_at):
-        return warehouse.read_run(SILVER, fact, run_at)
+    if warehouse.has_run(SILVER, open_table(fact), run_at):
+        stamp_after = run_stamp(run_at)
+        opened = warehouse.read_run(SILVER, open_table(fact), run_at)
+        closed = warehouse.read_parts(SILVER, closed_table(fact), schema=opened.schema, through=stamp_after)
+        return closed.unionByName(opened)
     bronze = warehouse.read("bronze", spec.bronze_table)
     if bronze is None:
         raise ValueError(f"bronze.{spec.bronze_table} has not been loaded")
-    history = warehouse.read(SILVER, fact, before_run=run_at)
-    return warehouse.write(snapshot(history, spec.clean(bronze), spec.key), SILVER, fact, run_at)
+    opened = warehouse.read(SILVER, open_table(fact), before_run=run_at)
+    return write_history(warehouse, fact, snapshot(opened, spec.clean(bronze), spec.key), run_at)

@@ -89,6 +89,11 @@ class Warehouse:
             chosen = name
         return None if chosen is None else f"{self.table_dir(layer, table)}/{chosen}"
 
+    def committed_stamp(self, layer: str, table: str, before_run=None) -> str | None:
+        """The run stamp of the newest committed version (written before ``before_run``)."""
+        path = self._pick(layer, table, before=None if before_run is None else run_stamp(before_run))
+        return None if path is None else path.rsplit("/", 1)[1][len(_PREFIX):].split("_", 1)[0]
+
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has a committed version."""
         return bool(self.versions(layer, table))
@@ -131,11 +136,14 @@ class Warehouse:
         if not self.has_run(layer, table, part):
             self.write(df, layer, table, part)
 
-    def read_parts(self, layer: str, table: str, schema=None) -> DataFrame | None:
-        """All committed parts of an append-only table, one per part (the newest attempt)."""
+    def read_parts(self, layer: str, table: str, schema=None, through: str | None = None) -> DataFrame | None:
+        """All committed parts of an append-only table, one per part (the newest attempt); with
+        ``through`` (a run stamp) only the parts written by that run and earlier ones."""
         latest: dict[str, str] = {}
         for name in self.versions(layer, table):
-            latest[name[len(_PREFIX):].split("_", 1)[0]] = name
+            stamp = name[len(_PREFIX):].split("_", 1)[0]
+            if through is None or stamp <= through:
+                latest[stamp] = name
         paths = [f"{self.table_dir(layer, table)}/{n}" for n in sorted(latest.values())]
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)

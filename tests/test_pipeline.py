@@ -12,6 +12,7 @@ from lakeload.jobs.bronze import FIRST_LOAD
 from lakeload.jobs.common import run_time, since_for, source_frames
 from lakeload.operators.relational import collect_children, first_n, max_key
 from lakeload.plans.pipeline import BronzeLoadFailed, run_daily
+from lakeload.plans.silver import read_history
 from lakeload.sources.storage import Warehouse
 from tests.conftest import data_dir
 
@@ -37,7 +38,7 @@ def test_replaying_a_finished_run_is_a_no_op(spark):
     again = run_daily(warehouse, children, run_time(DAY), since_for(DAY), overrides=overrides)
     assert sorted(first) == sorted(again)
     assert versions == {t: warehouse.versions("bronze", t) for t in versions}
-    silver = warehouse.read("silver", "fact_orders")
+    silver = read_history(warehouse, "fact_orders")
     assert silver.groupBy("order_id").agg(F.count(F.when(F.col("valid_to").isNull(), 1)).alias("n")).where("n != 1").count() == 0
 
 
@@ -51,7 +52,7 @@ def test_silver_skipped_when_a_bronze_load_fails(spark):
     statuses = {r.table_name: r.status for r in failure.value.results}
     assert statuses["payments"] == "failed"
     assert statuses["orders"] == "loaded" and statuses["order_items"] == "loaded"
-    assert not warehouse.exists("silver", "fact_orders")
+    assert read_history(warehouse, "fact_orders") is None
 
 
 def test_small_relational_helpers(spark):
