@@ -66,13 +66,14 @@ def read_jdbc(
 
 
 def column_types(table: str) -> str:
-    """The ``createTableColumnTypes`` text for a source table: widths for text, exact money."""
+    """The ``createTableColumnTypes`` text for a source table: widths for bounded text and exact
+    money; unbounded text keeps the database's default text type."""
     widths = TEXT_WIDTHS.get(table, {})
     parts = []
     for field in SOURCE_SCHEMAS[table].fields:
         if isinstance(field.dataType, T.StringType):
-            width = widths.get(field.name)
-            parts.append(f"{field.name} VARCHAR({width})" if width else f"{field.name} VARCHAR(10000)")
+            if field.name in widths:
+                parts.append(f"{field.name} VARCHAR({widths[field.name]})")
         elif isinstance(field.dataType, T.DecimalType):
             parts.append(f"{field.name} DECIMAL({field.dataType.precision},{field.dataType.scale})")
     return ", ".join(parts)

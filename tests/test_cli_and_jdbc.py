@@ -16,5 +16,5 @@ def test_source_table_definitions():
     assert column_types("orders") == (
         "order_id VARCHAR(50), total_amount DECIMAL(18,2), order_status VARCHAR(50)"
     )
-    assert "full_address VARCHAR(10000)" in column_types("user_addresses")
+    assert "full_address" not in column_types("user_addresses")
     assert primary_key_ddl("order_items") == "ALTER TABLE order_items ADD PRIMARY KEY (item_id)"
