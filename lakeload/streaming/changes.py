@@ -123,11 +123,11 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def judge_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Judge one batch of distinct change rows against the per-order state (``high_water``: the
-    greatest update time seen for the order, its exported row included; ``last_captured``: the
-    latest capture already judged). Rows already judged are skipped; within the batch, rows count
-    in capture order (a window over each order's rows)."""
+    greatest update time seen for the order, its exported row included; ``judged``: the capture
+    times already judged). Re-delivered rows are skipped; within the batch, rows count in capture
+    order (a window over each order's rows, which hold one row per capture)."""
     fresh = rows.join(state, "order_id", "left").where(
-        F.col("last_captured").isNull() | (F.col("captured_at") > F.col("last_captured"))
+        F.col("judged").isNull() | ~F.array_contains(F.col("judged"), F.col("captured_at"))
     )
     earlier = Window.partitionBy("order_id").orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.col("high_water"), F.max("updated_at").over(earlier))
@@ -140,13 +140,16 @@ def judge_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -
 
 
 def advance_state(state: DataFrame, judged: DataFrame) -> DataFrame:
-    """The per-order state after a batch: greatest update time and latest capture so far."""
-    seen = judged.groupBy("order_id").agg(F.max("updated_at").alias("__hw"), F.max("captured_at").alias("__cap"))
+    """The per-order state after a batch: greatest update time so far and the captures judged."""
+    seen = judged.groupBy("order_id").agg(
+        F.max("updated_at").alias("__hw"), F.collect_set("captured_at").alias("__caps")
+    )
     j = state.join(seen, "order_id", "full_outer")
+    empty = F.array().cast("array<timestamp_ntz>")
     return j.select(
         "order_id",
         F.greatest("high_water", "__hw").alias("high_water"),
-        F.greatest("last_captured", "__cap").alias("last_captured"),
+        F.array_sort(F.array_union(F.coalesce("judged", empty), F.coalesce("__caps", empty))).alias("judged"),
     )
 
 
@@ -157,14 +160,14 @@ def stream_quarantine(
     captured more than 48 hours after the update, or an update time older than one already seen for
     the order (its exported row included; ties are not backwards).
 
-    Per-order state (greatest update time, latest capture judged) is a table versioned by batch
+    Per-order state (greatest update time, capture times judged) is a table versioned by batch
     number. Each batch appends its judged rows to both outputs once and writes the new state last,
     so a batch replayed after a failure finds its parts committed and recomputes the same state.
     """
     state_table = "quarantine_state"
     if not warehouse.exists(STREAMS, state_table):
         initial = exported_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-            F.max("updated_at").alias("high_water"), F.lit(None).cast("timestamp_ntz").alias("last_captured")
+            F.max("updated_at").alias("high_water"), F.array().cast("array<timestamp_ntz>").alias("judged")
         )
         warehouse.write(initial, STREAMS, state_table, 0)
 

@@ -101,3 +101,30 @@ def test_quarantine_over_many_batches(spark, feed_dir):
     orders = spark.read.parquet(f"{source}/shop_orders.parquet")
     out = streams.stream_quarantine(warehouse, _feed(spark, folder, 5), orders, f"{warehouse.root}/_checkpoints/q")
     assert_same_rows(out, duck(source), SQL["order_changes_quarantine"])
+
+
+def test_quarantine_skips_copies_but_keeps_late_arrivals(spark):
+    """Two feed files: the second re-delivers a row of the first and brings a row captured earlier
+    than one already judged. The copy is skipped; the late arrival is judged, not dropped."""
+    import datetime as dt
+
+    from pyspark.sql.types import StructType
+
+    from lakeload.schemas import ORDER_CHANGES_SCHEMA
+
+    t = dt.datetime(2026, 4, 1, 0, 30)
+    h = dt.timedelta(hours=1)
+    # made-up change rows for the test
+    first = [("A", 1, None, t - 30 * h, None, "Pending", t - 10 * h, t), ("A", 1, None, t - 30 * h, None, "Completed", t + 10 * h, t + 24 * h)]
+    second = [first[0], ("A", 1, None, t - 30 * h, None, "Pending", t - 5 * h, t + 12 * h)]
+    folder = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    spark.createDataFrame(first, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{folder}/day=000")
+    time.sleep(0.05)
+    spark.createDataFrame(second, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{folder}/day=001")
+    exported = spark.createDataFrame(
+        [("A", 1, None, t - 30 * h, None, "Pending", t - 20 * h)], StructType(ORDER_CHANGES_SCHEMA.fields[:7])
+    )
+    warehouse = Warehouse.fresh(spark, "quarantine-order-test")
+    out = streams.stream_quarantine(warehouse, _feed(spark, folder, 1), exported, f"{warehouse.root}/_checkpoints/q")
+    rows = sorted((r.captured_at, r.reason) for r in out.collect())
+    assert rows == [(t, None), (t + 12 * h, "backwards"), (t + 24 * h, None)]
