@@ -11,8 +11,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: a UTC clock (timestamps are zone-less), adaptive execution with
-# skew-join splitting (one user, product or order can hold a large share of rows) and Arrow.
+# skew-join splitting (one user, product or order can hold a large share of rows), Arrow, and
+# RocksDB for streaming state (de-duplication keeps every seen key, which outgrows executor heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
