@@ -179,6 +179,7 @@ def load_table(
         batch = warehouse.stage(spec.changes(sources, run_at, since), spec.name, run_at)
         out = upsert(base, batch, spec.key, columns=columns)
     written = warehouse.write(out, BRONZE, spec.name, run_at)
+    warehouse.unstage(spec.name, run_at)
     return LoadResult(spec.name, mode, written.count(), "loaded")
 
 

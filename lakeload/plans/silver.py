@@ -126,6 +126,7 @@ def write_history(warehouse: Warehouse, fact: str, versions: DataFrame, run_at,
             closed = closed.join(earlier.select("scd_id"), "scd_id", "left_anti")
     warehouse.append(closed, SILVER, closed_table(fact), run_at)
     warehouse.write(staged.where(F.col("valid_to").isNull()), SILVER, open_table(fact), run_at)
+    warehouse.unstage(f"{fact}_versions", run_at)
     return read_history(warehouse, fact)
 
 

@@ -41,6 +41,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Warehouse:
@@ -117,18 +118,33 @@ class Warehouse:
         df = self.read(layer, table)
         return [] if df is None else df.columns
 
+    def _new_version_path(self, layer: str, table: str, run_at) -> str:
+        attempt = f"{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
+        return f"{self.table_dir(layer, table)}/{_PREFIX}{run_stamp(run_at)}_{attempt}"
+
     def write(self, df: DataFrame, layer: str, table: str, run_at) -> DataFrame:
         """Write ``df`` as the version of ``layer.table`` for the run at ``run_at`` and return it,
         read back from storage (which also cuts the lineage of what was written)."""
-        attempt = f"{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
-        path = f"{self.table_dir(layer, table)}/{_PREFIX}{run_stamp(run_at)}_{attempt}"
+        path = self._new_version_path(layer, table, run_at)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def stage(self, df: DataFrame, table: str, run_at) -> DataFrame:
         """Write an intermediate result (such as a run's change batch) once and read it back, so
-        later steps see one stable snapshot and do not recompute it from the source."""
-        return self.write(df, "_staging", table, run_at)
+        later steps see one stable snapshot and do not recompute it from the source. Release it
+        with :meth:`unstage` once the run's outputs are committed."""
+        path = self._new_version_path("_staging", table, run_at)
+        self._staged.setdefault((table, run_stamp(run_at)), []).append(path)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def unstage(self, table: str, run_at) -> None:
+        """Delete the intermediate results this warehouse object staged for ``table`` in the run
+        at ``run_at``. Only folders it wrote itself are removed; nothing read later refers to them
+        once the outputs built from them are written."""
+        for path in self._staged.pop((table, run_stamp(run_at)), []):
+            jpath = self._path(path)
+            self._fs(jpath).delete(jpath, True)
 
     def append(self, df: DataFrame, layer: str, table: str, part) -> None:
         """Add ``df`` as the part written by ``part`` (a run time or batch number) of an append-only

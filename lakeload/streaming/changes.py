@@ -181,6 +181,7 @@ def stream_quarantine(
         warehouse.append(judged.where(F.col("reason").isNull()), STREAMS, "accepted", version)
         warehouse.append(judged.where(F.col("reason").isNotNull()), STREAMS, "quarantine", version)
         warehouse.write(advance_state(state, judged), STREAMS, state_table, version)
+        warehouse.unstage("quarantine_judged", version)
 
     run_available(feed.writeStream.foreachBatch(apply), checkpoint)
     accepted = warehouse.read_parts(STREAMS, "accepted", QUARANTINE_SCHEMA)
