@@ -12,6 +12,7 @@ from lakeload.functions.text import (
     sentence_case,
     slice_concat,
     strip,
+    to_number,
     to_text,
 )
 from lakeload.functions.time import run_clock, shift_time, to_wall_time, ts
@@ -30,6 +31,7 @@ __all__ = [
     "shift_time",
     "slice_concat",
     "strip",
+    "to_number",
     "to_text",
     "to_wall_time",
     "ts",

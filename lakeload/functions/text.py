@@ -57,15 +57,27 @@ def sentence_case(c: Column | str, default: str | None = "Unknown", width: int |
     return out
 
 
-def to_text(c: Column | str, width: int | None = None) -> Column:
-    """Cast to text; integers give their decimal digits. Given a width, text is cut to it.
+def to_text(c: Column | str, width: int | None = None, strict: bool = False) -> Column:
+    """Cast to text; integers give their decimal digits. Given a width, text is cut to it, or,
+    with ``strict`` (for numbers, whose digits must not be cut), a longer value raises an error.
 
     Keys are never given a width: cutting an order id would stop lines joining their order.
     """
     out = _col(c).cast("string")
-    if width is not None:
-        out = F.substring(out, 1, width)
-    return out
+    if width is None:
+        return out
+    if strict:
+        too_long = F.char_length(out) > F.lit(width)
+        return F.when(too_long, F.raise_error(F.format_string(f"value %s is wider than {width} characters", out))).otherwise(out)
+    return F.substring(out, 1, width)
+
+
+def to_number(c: Column | str, kind: str) -> Column:
+    """Numbers between representations: ``'double'`` for money read as decimal, ``'int'`` for
+    counts."""
+    if kind not in ("double", "int", "bigint"):
+        raise ValueError(f"unknown number type {kind!r}")
+    return _col(c).cast(kind)
 
 
 def place_name(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.config import FIRST_RUN_AT
 from lakeload.operators.quality import count_rows, split_valid
-from lakeload.operators.relational import collect_children, duplicate_keys, orphan_rows
+from lakeload.operators.relational import collect_children, duplicate_keys, orphan_rows, price_lines
 from lakeload.schemas import FOREIGN_KEYS, TEXT_WIDTHS, primary_key
 from lakeload.sources.storage import Warehouse
 from lakeload.sources.tables import SOURCE_FILE_NAMES, SourceTables
@@ -223,9 +223,5 @@ def user_address_lists(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_items_priced(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line beside its product's catalogue price, flagging lines sold at another price."""
     src = SourceTables(spark, source_dir)
-    items = src.read("order_items").select(
-        "item_id", "product_id", F.col("unit_price_at_purchase").cast("double").alias("unit_price")
-    )
-    prices = src.read("products").select("product_id", F.col("base_price").cast("double").alias("base_price"))
-    j = items.join(prices, "product_id", "left")
-    return j.select("item_id", "product_id", "unit_price", "base_price", (F.col("unit_price") == F.col("base_price")).alias("price_matches"))
+    priced = price_lines(src.read("order_items"), src.read("products"))
+    return priced.select("item_id", "product_id", "unit_price", "base_price", "price_matches")

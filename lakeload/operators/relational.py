@@ -63,6 +63,16 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFr
     return df.join(keys, on, "left_semi")
 
 
+def price_lines(items: DataFrame, products: DataFrame, price: str = "unit_price_at_purchase", base: str = "base_price") -> DataFrame:
+    """Order lines beside their product's catalogue price (``base_price`` as double, NULL when the
+    product is missing) and ``price_matches``: the line's price equals it (NULL when either is)."""
+    catalogue = products.select("product_id", F.col(base).cast("double").alias("base_price"))
+    lines = items.withColumn("unit_price", F.col(price).cast("double"))
+    return lines.join(catalogue, "product_id", "left").withColumn(
+        "price_matches", F.col("unit_price") == F.col("base_price")
+    )
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key. NULL references are allowed."""
     keys = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull())

@@ -35,6 +35,13 @@ def test_to_text_cuts_only_with_width(spark):
     assert (row.a, row.b, row.c) == ("ORD-INIT-12345-", "ORD-INIT-12345-ABCDEF", "123456")
 
 
+def test_to_text_strict_width_rejects_wide_numbers(spark):
+    df = spark.createDataFrame([(12345,), (123456,)], "n bigint")
+    assert df.where("n < 100000").select(to_text("n", 5, strict=True)).first()[0] == "12345"
+    with pytest.raises(Exception):
+        df.select(to_text("n", 5, strict=True)).collect()
+
+
 def test_place_name_and_phone(spark):
     df = spark.createDataFrame([("  kabupaten   LUSATU ", " 0812-1 "), ("KOTA\tsodi", "62812"), (None, "+62 8")], "p string, ph string")
     got = [tuple(r) for r in df.select(place_name("p"), clean_phone("ph")).collect()]
