@@ -17,7 +17,8 @@ def order_change_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = SourceTables(spark, source_dir).read("order_changes").dropDuplicates(["order_id", "captured_at"])
     day = F.to_date("captured_at")
     cutoff = F.timestamp_add("DAY", F.lit(-1), day.cast("timestamp_ntz"))
-    lag_hours = (F.unix_micros(F.col("captured_at").cast("timestamp")) - F.unix_micros(F.col("updated_at").cast("timestamp"))) / F.lit(3.6e9)
+    # Zone-less difference: wall-clock hours between the update and the capture.
+    lag_hours = F.expr("timestampdiff(MICROSECOND, updated_at, captured_at)") / F.lit(3.6e9)
     rows = changes.select(
         day.alias("capture_day"),
         F.col("updated_at").isNull().alias("__no_time"),

@@ -70,26 +70,34 @@ def stream_current_state(warehouse: Warehouse, feed: DataFrame, initial: DataFra
     return warehouse.read(STREAMS, table)
 
 
+def hour_start(c: str) -> F.Column:
+    """The start of the clock hour holding a zone-less timestamp (no time zone is involved)."""
+    t = F.col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def status_counts(feed: DataFrame, lateness_hours: int = 24) -> DataFrame:
     """Hourly counts of distinct change rows by cleaned status, event time ``updated_at``.
 
-    A row counts when its ``captured_at`` is at most ``lateness_hours`` after its window's end;
-    later rows are left out. The watermark trails ``updated_at`` by the allowed lateness plus the
-    window length plus an hour, so no row that may still count is dropped while the feed arrives in
-    capture order, and windows whose rows can no longer arrive leave the state store.
+    A row counts when its ``captured_at`` is at most ``lateness_hours`` after its hour's end; later
+    rows are left out. Hours are taken from the zone-less ``updated_at`` itself, so the session's
+    time zone cannot shift them. Copies are dropped with a watermark trailing the update time by
+    the allowed lateness plus two hours, so no row that may still count is dropped while the feed
+    arrives in capture order, and seen keys leave the state store once no copy can count.
+    The counts state is one row per (hour, status).
     """
     delay = f"{lateness_hours + 2} hours"
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the cast keeps the instant.
+    # Watermarks need a zoned timestamp; it only bounds the de-duplication state.
     rows = feed.where(F.col("updated_at").isNotNull()).withColumn("__event", F.col("updated_at").cast("timestamp"))
     rows = rows.withWatermark("__event", delay).dropDuplicates(["order_id", "captured_at", "__event"])
-    windowed = rows.withColumn("w", F.window("__event", "1 hour"))
-    window_end = F.col("w.end").cast("timestamp_ntz")
-    on_time = windowed.where(F.col("captured_at") <= F.timestamp_add("HOUR", F.lit(lateness_hours), window_end))
-    return on_time.groupBy("w", sentence_case("order_status").alias("order_status")).agg(
+    start = hour_start("updated_at")
+    end = F.timestamp_add("HOUR", F.lit(1), start)
+    on_time = rows.where(F.col("captured_at") <= F.timestamp_add("HOUR", F.lit(lateness_hours), end))
+    return on_time.groupBy(start.alias("window_start"), sentence_case("order_status").alias("order_status")).agg(
         F.count(F.lit(1)).alias("changes")
     ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "window_start",
+        F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
         "order_status",
         "changes",
     )
