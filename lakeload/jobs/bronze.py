@@ -119,7 +119,8 @@ def bronze_users_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     spec = SPECS["users"]
     first = dict(src, users=users.where(F.col("updated_at") < ts(USERS_SPLIT)))
     load_table(warehouse, spec, first, USERS_SPLIT + _dt.timedelta(minutes=30), mode="refresh")
-    load_table(warehouse, spec, src, FIRST_LOAD, since=USERS_SPLIT)
+    # Run 2 is an incremental run even if run 1 found no rows: users without a watermark never load.
+    load_table(warehouse, spec, src, FIRST_LOAD, since=USERS_SPLIT, mode="upsert")
     return warehouse.read(BRONZE, "users")
 
 
