@@ -1,7 +1,7 @@
 WITH rows AS (
     SELECT DISTINCT order_id, captured_at, updated_at FROM order_changes
 ),
-judged AS (
+classified AS (
     SELECT r.order_id, r.captured_at, r.updated_at,
            greatest(
                (SELECT max(p.updated_at) FROM rows p WHERE p.order_id = r.order_id AND p.captured_at < r.captured_at),
@@ -14,4 +14,4 @@ SELECT order_id, captured_at, updated_at,
             WHEN captured_at > updated_at + INTERVAL 48 HOUR THEN 'late'
             WHEN prior_max IS NOT NULL AND updated_at < prior_max THEN 'backwards'
             END AS reason
-FROM judged
+FROM classified

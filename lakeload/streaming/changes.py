@@ -129,13 +129,13 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def judge_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -> DataFrame:
-    """Judge one batch of distinct change rows against the per-order state (``high_water``: the
-    greatest update time seen for the order, its exported row included; ``judged``: the capture
-    times already judged). Re-delivered rows are skipped; within the batch, rows count in capture
+def classify_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Classify one batch of distinct change rows against the per-order state (``high_water``: the
+    greatest update time seen for the order, its exported row included; ``checked``: the capture
+    times already checked). Re-delivered rows are skipped; within the batch, rows count in capture
     order (a window over each order's rows, which hold one row per capture)."""
     fresh = rows.join(state, "order_id", "left").where(
-        F.col("judged").isNull() | ~F.array_contains(F.col("judged"), F.col("captured_at"))
+        F.col("checked").isNull() | ~F.array_contains(F.col("checked"), F.col("captured_at"))
     )
     earlier = Window.partitionBy("order_id").orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.col("high_water"), F.max("updated_at").over(earlier))
@@ -147,9 +147,9 @@ def judge_batch(rows: DataFrame, state: DataFrame, late_after_hours: int = 48) -
     return fresh.select("order_id", "captured_at", "updated_at", reason.alias("reason"))
 
 
-def advance_state(state: DataFrame, judged: DataFrame) -> DataFrame:
-    """The per-order state after a batch: greatest update time so far and the captures judged."""
-    seen = judged.groupBy("order_id").agg(
+def advance_state(state: DataFrame, checked: DataFrame) -> DataFrame:
+    """The per-order state after a batch: greatest update time so far and the captures checked."""
+    seen = checked.groupBy("order_id").agg(
         F.max("updated_at").alias("__hw"), F.collect_set("captured_at").alias("__caps")
     )
     j = state.join(seen, "order_id", "full_outer")
@@ -157,7 +157,7 @@ def advance_state(state: DataFrame, judged: DataFrame) -> DataFrame:
     return j.select(
         "order_id",
         F.greatest("high_water", "__hw").alias("high_water"),
-        F.array_sort(F.array_union(F.coalesce("judged", empty), F.coalesce("__caps", empty))).alias("judged"),
+        F.array_sort(F.array_union(F.coalesce("checked", empty), F.coalesce("__caps", empty))).alias("checked"),
     )
 
 
@@ -168,14 +168,14 @@ def stream_quarantine(
     captured more than 48 hours after the update, or an update time older than one already seen for
     the order (its exported row included; ties are not backwards).
 
-    Per-order state (greatest update time, capture times judged) is a table versioned by batch
-    number. Each batch appends its judged rows to both outputs once and writes the new state last,
+    Per-order state (greatest update time, capture times checked) is a table versioned by batch
+    number. Each batch appends its classified rows to both outputs once and writes the new state last,
     so a batch replayed after a failure finds its parts committed and recomputes the same state.
     """
     state_table = "quarantine_state"
     if not warehouse.exists(STREAMS, state_table):
         initial = exported_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-            F.max("updated_at").alias("high_water"), F.array().cast("array<timestamp_ntz>").alias("judged")
+            F.max("updated_at").alias("high_water"), F.array().cast("array<timestamp_ntz>").alias("checked")
         )
         warehouse.write(initial, STREAMS, state_table, 0)
 
@@ -185,11 +185,11 @@ def stream_quarantine(
             return
         state = warehouse.read(STREAMS, state_table, before_run=version)
         rows = batch.select("order_id", "captured_at", "updated_at").dropDuplicates(["order_id", "captured_at"])
-        judged = warehouse.stage(judge_batch(rows, state), "quarantine_judged", version)
-        warehouse.append(judged.where(F.col("reason").isNull()), STREAMS, "accepted", version)
-        warehouse.append(judged.where(F.col("reason").isNotNull()), STREAMS, "quarantine", version)
-        warehouse.write(advance_state(state, judged), STREAMS, state_table, version)
-        warehouse.unstage("quarantine_judged", version)
+        checked = warehouse.stage(classify_batch(rows, state), "quarantine_checked", version)
+        warehouse.append(checked.where(F.col("reason").isNull()), STREAMS, "accepted", version)
+        warehouse.append(checked.where(F.col("reason").isNotNull()), STREAMS, "quarantine", version)
+        warehouse.write(advance_state(state, checked), STREAMS, state_table, version)
+        warehouse.unstage("quarantine_checked", version)
 
     run_available(feed.writeStream.foreachBatch(apply), checkpoint)
     accepted = warehouse.read_parts(STREAMS, "accepted", QUARANTINE_SCHEMA)

@@ -105,7 +105,7 @@ def test_quarantine_over_many_batches(spark, feed_dir):
 
 def test_quarantine_skips_copies_but_keeps_late_arrivals(spark):
     """Two feed files: the second re-delivers a row of the first and brings a row captured earlier
-    than one already judged. The copy is skipped; the late arrival is judged, not dropped."""
+    than one already checked. The copy is skipped; the late arrival is classified, not dropped."""
     import datetime as dt
 
     from pyspark.sql.types import StructType
