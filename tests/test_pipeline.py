@@ -63,3 +63,27 @@ def test_small_relational_helpers(spark):
     assert [r.a for r in first_n(df.where("a IS NOT NULL"), 2, ["a"]).collect()] == [10, 10]
     code = spark.range(1).select(order_code("INIT", F.lit(42), F.lit("ab12cdef")).alias("c")).first().c
     assert code == "ORD-INIT-42-AB12CD"
+
+
+def test_one_pass_replay_equals_running_every_day(spark):
+    from lakeload.jobs import bronze, silver
+    from lakeload.jobs.common import order_changes
+    from lakeload.plans.pipeline import replay_order_days
+    from lakeload.plans.silver import read_history
+    from lakeload.sources.tables import SourceTables
+
+    path = data_dir("sf0.001")
+    warehouse = Warehouse.fresh(spark, "day-by-day")
+    days = replay_order_days(warehouse, SourceTables(spark, path).read("orders"), order_changes(spark, path), FIRST_LOAD)
+    assert len(days) > 10
+    day_by_day_bronze = warehouse.read("bronze", "orders")
+    day_by_day_history = read_history(warehouse, "fact_orders")
+    assert _rows(day_by_day_bronze) == _rows(bronze.bronze_orders_daily_replay(spark, path))
+    assert _rows(day_by_day_history) == _rows(silver.fact_orders_history(spark, path))
+    # a replay started again resumes: every day is committed, nothing changes
+    replay_order_days(warehouse, SourceTables(spark, path).read("orders"), order_changes(spark, path), FIRST_LOAD)
+    assert _rows(read_history(warehouse, "fact_orders")) == _rows(day_by_day_history)
+
+
+def _rows(df):
+    return sorted(map(repr, (tuple(r) for r in df.collect())))
