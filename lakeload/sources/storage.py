@@ -166,8 +166,12 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def register_views(self, layers=("bronze", "silver")) -> None:
-        """Expose the newest version of every table as a temporary view ``<layer>_<table>``."""
+    def register_views(self, layers=("bronze", "silver")) -> list[str]:
+        """Expose the newest version of every table as a temporary view ``<layer>_<table>``.
+
+        A history kept as ``<name>__open`` and ``<name>__closed`` is exposed as one view
+        ``<layer>_<name>`` holding every version (see :mod:`lakeload.plans.silver`)."""
+        names = []
         for layer in layers:
             jpath = self._path(f"{self.root}/{layer}")
             fs = self._fs(jpath)
@@ -175,6 +179,19 @@ class Warehouse:
                 continue
             for status in fs.listStatus(jpath):
                 table = status.getPath().getName()
-                df = self.read(layer, table)
+                if table.endswith("__closed"):
+                    continue
+                if table.endswith("__open"):
+                    base = table[: -len("__open")]
+                    stamp = self.committed_stamp(layer, table)
+                    opened = self.read(layer, table)
+                    if opened is None:
+                        continue
+                    closed = self.read_parts(layer, f"{base}__closed", schema=opened.schema, through=stamp)
+                    df, name = closed.unionByName(opened), f"{layer}_{base}"
+                else:
+                    df, name = self.read(layer, table), f"{layer}_{table}"
                 if df is not None:
-                    df.createOrReplaceTempView(f"{layer}_{table}")
+                    df.createOrReplaceTempView(name)
+                    names.append(name)
+        return sorted(names)

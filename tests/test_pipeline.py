@@ -87,3 +87,16 @@ def test_one_pass_replay_equals_running_every_day(spark):
 
 def _rows(df):
     return sorted(map(repr, (tuple(r) for r in df.collect())))
+
+
+def test_views_expose_tables_and_histories(spark):
+    path = data_dir("sf0.001")
+    src, children, overrides = daily._second_run_sources(spark, path, DAY)
+    warehouse = Warehouse.fresh(spark, "views-test")
+    run_daily(warehouse, src, FIRST_LOAD)
+    run_daily(warehouse, children, run_time(DAY), since_for(DAY), overrides=overrides)
+    names = warehouse.register_views()
+    assert "bronze_orders" in names and "silver_fact_orders" in names
+    assert not any(n.endswith("__open") or n.endswith("__closed") for n in names)
+    n_history = spark.sql("SELECT count(*) FROM silver_fact_orders").first()[0]
+    assert n_history == read_history(warehouse, "fact_orders").count()
