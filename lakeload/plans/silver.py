@@ -144,4 +144,8 @@ def snapshot_fact(warehouse: Warehouse, fact: str, run_at) -> DataFrame:
     if bronze is None:
         raise ValueError(f"bronze.{spec.bronze_table} has not been loaded")
     opened = warehouse.read(SILVER, open_table(fact), before_run=run_at)
+    if opened is None:
+        # The first run only opens versions: nothing to close, so nothing to split or append.
+        warehouse.write(snapshot_init(spec.clean(bronze), spec.key), SILVER, open_table(fact), run_at)
+        return read_history(warehouse, fact)
     return write_history(warehouse, fact, snapshot(opened, spec.clean(bronze), spec.key), run_at)
