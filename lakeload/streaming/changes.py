@@ -34,19 +34,28 @@ def run_available(query_builder, checkpoint: str):
     return query
 
 
-def dedup_feed(feed: DataFrame) -> DataFrame:
+def dedup_feed(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each distinct change row once: rows equal in ``order_id`` and ``captured_at`` are copies.
 
-    The seen keys are kept in the state store without expiry, so a copy is dropped however late it
-    is re-delivered (exact, at the cost of state growing with the feed).
+    Without ``horizon`` the seen keys stay in the state store for good, so a copy is dropped
+    however late it is re-delivered (exact; state grows with the feed). With a horizon such as
+    ``"7 days"`` a key is forgotten once the feed's capture times have moved that far past it, which
+    bounds the state; a copy re-delivered later than that would pass again, and a row whose capture
+    time is already that far behind the feed is treated as late by Spark and not passed on. Capture
+    times are the extract runs' start times, so in a feed read in arrival order neither happens
+    unless a delivery is held back longer than the horizon.
     """
-    return feed.dropDuplicates(["order_id", "captured_at"])
+    if horizon is None:
+        return feed.dropDuplicates(["order_id", "captured_at"])
+    # Watermarks need a zoned timestamp; the cast only serves the state's expiry.
+    keyed = feed.withColumn("__captured", F.col("captured_at").cast("timestamp")).withWatermark("__captured", horizon)
+    return keyed.dropDuplicatesWithinWatermark(["order_id", "captured_at"]).drop("__captured")
 
 
-def stream_dedup(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, horizon: str | None = None) -> DataFrame:
     """Write each distinct change row once to the parquet table at ``out`` (the file sink's log
     makes output exactly-once across restarts) and return the table."""
-    run_available(dedup_feed(feed).writeStream.format("parquet").option("path", out), checkpoint)
+    run_available(dedup_feed(feed, horizon).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(out)
 
 

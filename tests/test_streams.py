@@ -128,3 +128,11 @@ def test_quarantine_skips_copies_but_keeps_late_arrivals(spark):
     out = streams.stream_quarantine(warehouse, _feed(spark, folder, 1), exported, f"{warehouse.root}/_checkpoints/q")
     rows = sorted((r.captured_at, r.reason) for r in out.collect())
     assert rows == [(t, None), (t + 12 * h, "backwards"), (t + 24 * h, None)]
+
+
+def test_dedup_with_a_state_horizon(spark, feed_dir):
+    folder, _ = feed_dir
+    source = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-dedup-h-", dir="/tmp")
+    out = streams.stream_dedup(spark, _feed(spark, folder, 2), f"{root}/out", f"{root}/ckpt", horizon="7 days")
+    assert_same_rows(out, duck(source), SQL["order_changes_stream_dedup"])
