@@ -180,3 +180,26 @@ def test_warehouse_keeps_previous_version_readable(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
     assert [r.a for r in warehouse.read("bronze", "t").collect()] == [1]
+
+
+def _sorted_rows(df):
+    return sorted(map(repr, (tuple(r) for r in df.collect())))
+
+
+def test_replaying_a_merge_or_an_advance_changes_nothing(spark):
+    from lakeload.jobs.common import day_extract, order_changes, source_frames
+    from lakeload.plans.silver import clean_orders
+    from tests.conftest import data_dir
+
+    path = data_dir("odd")
+    src = source_frames(spark, path)
+    first = SPECS["orders"].extract(src, "2026-03-27 00:30:00").where(F.col("order_id").isNotNull())
+    first = first.dropDuplicates(["order_id"])
+    batch = SPECS["orders"].changes({"orders": day_extract(order_changes(spark, path), "2026-03-28")}, "2026-03-28 00:30:00", "2026-03-27 00:00:00")
+    once = upsert(first, batch, "order_id").checkpoint()
+    assert _sorted_rows(upsert(once, batch, "order_id")) == _sorted_rows(once)
+
+    history = snapshot_init(clean_orders(first), "order_id")
+    advanced = snapshot_advance(history, clean_orders(once), "order_id").checkpoint()
+    assert _sorted_rows(snapshot_advance(advanced, clean_orders(once), "order_id")) == _sorted_rows(advanced)
+    assert integrity_problems(advanced.where(F.col("valid_from").isNotNull()), "order_id").count() == 0
