@@ -24,6 +24,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one task's share of data: large enough to amortise task start-up, small enough to
+# sort and hash in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes``: enough initial shuffle partitions that
+    each holds about ``target_partition_bytes`` (adaptive execution coalesces the small ones) and
+    scan splits of the same size. The shuffle size is taken as the input size, the upper bound for
+    the loads' joins and merges, which shuffle at most what they read."""
+    partitions = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings jobs expect (time zone, adaptive execution)."""
     for key, value in RECOMMENDED_CONF.items():

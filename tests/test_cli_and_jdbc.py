@@ -18,3 +18,13 @@ def test_source_table_definitions():
     )
     assert "full_address" not in column_types("user_addresses")
     assert primary_key_ddl("order_items") == "ALTER TABLE order_items ADD PRIMARY KEY (item_id)"
+
+
+def test_sizing_conf_targets_partition_size():
+    from lakeload.session import sizing_conf
+
+    small = sizing_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = sizing_conf(100 * 1024**4)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024**2)
