@@ -28,14 +28,15 @@ SELECT *, concat(
 
 def name_category_model(text: str, label: str, smoothing: float = 0.5) -> Pipeline:
     """A text classifier: lower-cased words, and the last word and word pair of the name, as
-    hashed counts weighted by IDF, with a multinomial naive Bayes over them. Case and padding of
+    hashed counts (65,536 buckets, plenty for product-name vocabularies and a model of a few MB
+    per class set) weighted by IDF, with a multinomial naive Bayes over them. Case and padding of
     the text do not matter."""
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, lower({text}) AS __text FROM __THIS__"),
             RegexTokenizer(inputCol="__text", outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             SQLTransformer(statement=_TERMS),
-            HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=1 << 18),
+            HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=1 << 16),
             IDF(inputCol="__tf", outputCol="__features"),
             StringIndexer(inputCol=label, outputCol="__label", handleInvalid="error"),
             NaiveBayes(featuresCol="__features", labelCol="__label", smoothing=smoothing, modelType="multinomial"),
