@@ -37,12 +37,15 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, count_alias: str =
     """Keys holding at least ``min_share`` of all rows, with their row counts and ``share``.
 
     Counts are exact: a partial count per partition, then one shuffle of (key, count) pairs, which
-    is as cheap as a sketch when keys are few and never over- or under-counts.
+    is as cheap as a sketch when keys are few and never over- or under-counts. The large input is
+    read once; the total comes from the per-key counts, checkpointed so they are not recomputed.
     """
-    total = df.count()
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(count_alias))
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
+    total = counted.agg(F.sum("__n")).first()[0] or 0
     if total == 0:
-        return counted.withColumn("share", F.lit(None).cast("double")).limit(0)
-    return counted.where(F.col(count_alias) >= F.lit(min_share * total)).withColumn(
-        "share", F.col(count_alias) / F.lit(float(total))
+        return counted.select(key, F.col("__n").cast("double").alias(count_alias), F.lit(None).cast("double").alias("share")).where(F.lit(False))
+    return counted.where(F.col("__n") >= F.lit(min_share * total)).select(
+        key,
+        F.col("__n").cast("double").alias(count_alias),
+        (F.col("__n") / F.lit(float(total))).alias("share"),
     )
