@@ -39,9 +39,9 @@ def shared_value_components(
         jumped = stepped.join(hop, stepped["label"] == hop["hid"], "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("hlabel"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
+        settled = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -16,9 +16,9 @@ class DuplicateKeyError(ValueError):
 
 def check_unique_keys(df: DataFrame, key: str | Sequence[str], what: str = "batch") -> None:
     """Raise when ``df`` holds a NULL or repeated ``key`` (one small distributed job)."""
-    bad = duplicate_keys(df, key).limit(1).collect()
-    if bad:
-        raise DuplicateKeyError(f"{what} has a NULL or repeated key {key}: {tuple(bad[0])!r}")
+    bad = duplicate_keys(df, key).first()
+    if bad is not None:
+        raise DuplicateKeyError(f"{what} has a NULL or repeated key {key}: {tuple(bad)!r}")
 
 
 def upsert(
