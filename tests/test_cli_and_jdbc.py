@@ -28,3 +28,25 @@ def test_sizing_conf_targets_partition_size():
     big = sizing_conf(100 * 1024**4)
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024**2)
+
+
+def test_run_writes_the_job_result(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    import duckdb
+
+    from tests.conftest import data_dir
+
+    out = tmp_path / "result"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "lakeload", "run", "order_total_check", data_dir("sf0.001"), "--out", str(out)],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    n = duckdb.sql(f"SELECT count(*) FROM read_parquet('{out}/*.parquet')").fetchall()[0][0]
+    orders = duckdb.sql(f"SELECT count(*) FROM read_parquet('{data_dir('sf0.001')}/shop_orders.parquet')").fetchall()[0][0]
+    assert n == orders
