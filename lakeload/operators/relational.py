@@ -60,7 +60,7 @@ def inherit_parent_columns(child: DataFrame, parent: DataFrame, on: str, cols: S
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows whose key is in ``keys`` (``key IN (subquery)``), as a left semi join."""
-    return df.join(keys, on, "left_semi")
+    return df.join(keys, on, "left_semi").select(*df.columns)
 
 
 def price_lines(items: DataFrame, products: DataFrame, price: str = "unit_price_at_purchase", base: str = "base_price") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.merge import upsert
-from lakeload.operators.relational import changed_since, inherit_parent_columns, stamp_audit
+from lakeload.operators.relational import changed_since, inherit_parent_columns, latest_per_key, stamp_audit
 from lakeload.sources.storage import Warehouse
 
 Sources = Mapping[str, DataFrame]
@@ -179,10 +179,36 @@ def load_table(
         batch = warehouse.stage(spec.changes(sources, run_at, since), spec.name, run_at)
         out = upsert(base, batch, spec.key, columns=columns)
     written = warehouse.write(out, BRONZE, spec.name, run_at)
+    if mode == "upsert":
+        # The rows this run wrote for the batch's keys: later history runs read only these.
+        touched = written.join(batch.select(spec.key), spec.key, "left_semi").select(*written.columns)
+        warehouse.append(touched, BRONZE, changes_table(spec.name), run_at)
     warehouse.unstage(spec.name, run_at)
     return LoadResult(spec.name, mode, written.count(), "loaded")
 
 
+def changes_table(table: str) -> str:
+    """The append-only log of rows each upsert run wrote to ``table`` (one part per run)."""
+    return f"{table}__changes"
+
+
+def changed_rows(warehouse: Warehouse, table: str, key: str, after: str | None, through: str) -> DataFrame | None:
+    """The bronze rows written by runs after the stamp ``after`` through ``through``, the newest
+    per key, when every such run was an upsert (and so logged its rows). ``None`` when a run in
+    that span replaced the table whole, or when no run is known before it: then the whole table
+    must be compared."""
+    if after is None:
+        return None
+    runs = [s for s in warehouse.stamps(BRONZE, table) if after < s <= through]
+    logged = [s for s in warehouse.stamps(BRONZE, changes_table(table)) if after < s <= through]
+    if set(runs) - set(logged):
+        return None
+    parts = warehouse.read_parts_between(BRONZE, changes_table(table), after, through, "__run")
+    if parts is None:
+        return None
+    return latest_per_key(parts, key, ["__run"]).drop("__run")
+
+
 def load_bronze(
     warehouse: Warehouse,
     sources: Sources,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeload.config import LABEL_WIDTH
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.operators.history import snapshot_advance, snapshot_init
+from lakeload.plans.bronze import SPECS, changed_rows
 from lakeload.sources.storage import Warehouse, run_stamp
 
 SILVER = "silver"
@@ -123,7 +124,7 @@ def write_history(warehouse: Warehouse, fact: str, versions: DataFrame, run_at,
         previous = warehouse.committed_stamp(SILVER, open_table(fact), run_at)
         if previous is not None:
             earlier = warehouse.read_parts(SILVER, closed_table(fact), schema=staged.schema, through=previous)
-            closed = closed.join(earlier.select("scd_id"), "scd_id", "left_anti")
+            closed = closed.join(earlier.select("scd_id"), "scd_id", "left_anti").select(*staged.columns)
     warehouse.append(closed, SILVER, closed_table(fact), run_at)
     warehouse.write(staged.where(F.col("valid_to").isNull()), SILVER, open_table(fact), run_at)
     warehouse.unstage(f"{fact}_versions", run_at)
@@ -148,4 +149,29 @@ def snapshot_fact(warehouse: Warehouse, fact: str, run_at) -> DataFrame:
         # The first run only opens versions: nothing to close, so nothing to split or append.
         warehouse.write(snapshot_init(spec.clean(bronze), spec.key), SILVER, open_table(fact), run_at)
         return read_history(warehouse, fact)
-    return write_history(warehouse, fact, snapshot(opened, spec.clean(bronze), spec.key), run_at)
+    previous = warehouse.committed_stamp(SILVER, open_table(fact), run_at)
+    newest = warehouse.committed_stamp("bronze", spec.bronze_table)
+    changed = changed_rows(warehouse, spec.bronze_table, SPECS[spec.bronze_table].key, previous, newest)
+    if changed is None:
+        return write_history(warehouse, fact, snapshot(opened, spec.clean(bronze), spec.key), run_at)
+    return advance_changed(warehouse, fact, opened, spec.clean(changed), run_at)
+
+
+def advance_changed(warehouse: Warehouse, fact: str, opened: DataFrame, changed: DataFrame, run_at) -> DataFrame:
+    """Advance the history with only the bronze rows written since its last run.
+
+    A row no run has rewritten was already compared with its open version, so it cannot open a
+    new one; comparing the changed rows alone gives the same history. The changed keys are few:
+    the open versions are split by them with broadcast semi and anti joins (no shuffle of the open
+    table), the affected ones advanced, and the open table rewritten from both parts.
+    """
+    key = FACTS[fact].key
+    keys = changed.select(key)
+    affected = opened.join(keys, key, "left_semi").select(*opened.columns)
+    untouched = opened.join(keys, key, "left_anti").select(*opened.columns)
+    advanced = warehouse.stage(snapshot_advance(affected, changed, key), f"{fact}_advanced", run_at)
+    warehouse.append(advanced.where(F.col("valid_to").isNotNull()), SILVER, closed_table(fact), run_at)
+    fresh = untouched.unionByName(advanced.where(F.col("valid_to").isNull()))
+    warehouse.write(fresh, SILVER, open_table(fact), run_at)
+    warehouse.unstage(f"{fact}_advanced", run_at)
+    return read_history(warehouse, fact)

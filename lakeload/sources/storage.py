@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload.session import shared_dir
 
@@ -95,6 +96,29 @@ class Warehouse:
         path = self._pick(layer, table, before=None if before_run is None else run_stamp(before_run))
         return None if path is None else path.rsplit("/", 1)[1][len(_PREFIX):].split("_", 1)[0]
 
+    def stamps(self, layer: str, table: str) -> list[str]:
+        """Run stamps of the committed versions (or parts), oldest first, each once."""
+        return sorted({name[len(_PREFIX):].split("_", 1)[0] for name in self.versions(layer, table)})
+
+    def read_parts_between(self, layer: str, table: str, after: str | None, through: str, stamp_column: str) -> DataFrame | None:
+        """Committed parts written by runs after ``after`` (exclusive) and through ``through``,
+        each row tagged with its part's run stamp in ``stamp_column``."""
+        latest: dict[str, str] = {}
+        for name in self.versions(layer, table):
+            stamp = name[len(_PREFIX):].split("_", 1)[0]
+            if (after is None or stamp > after) and stamp <= through:
+                latest[stamp] = name
+        frames = [
+            self.spark.read.parquet(f"{self.table_dir(layer, table)}/{name}").withColumn(stamp_column, F.lit(stamp))
+            for stamp, name in sorted(latest.items())
+        ]
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has a committed version."""
         return bool(self.versions(layer, table))
