@@ -203,7 +203,7 @@ class Warehouse:
                 continue
             for status in fs.listStatus(jpath):
                 table = status.getPath().getName()
-                if table.endswith("__closed"):
+                if table.endswith("__closed") or table.endswith("__changes"):
                     continue
                 if table.endswith("__open"):
                     base = table[: -len("__open")]

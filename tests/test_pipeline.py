@@ -97,6 +97,6 @@ def test_views_expose_tables_and_histories(spark):
     run_daily(warehouse, children, run_time(DAY), since_for(DAY), overrides=overrides)
     names = warehouse.register_views()
     assert "bronze_orders" in names and "silver_fact_orders" in names
-    assert not any(n.endswith("__open") or n.endswith("__closed") for n in names)
+    assert not any("__" in n for n in names)
     n_history = spark.sql("SELECT count(*) FROM silver_fact_orders").first()[0]
     assert n_history == read_history(warehouse, "fact_orders").count()
