@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, packing, ranking, sharding, tokenfiles
+from lakeload.llm import decontaminate, packing, ranking, sharding, sketches, tokenfiles
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -37,3 +37,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents' token ids to searchable files and list the documents found in them."""
     return tokenfiles.token_file_round_trip(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles, and which one to keep."""
+    return sketches.near_duplicates(_table(spark, source_dir, "documents"), words=3, percent=85)
