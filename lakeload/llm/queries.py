@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, packing, ranking, sharding, sketches, tokenfiles
+from lakeload.llm import decontaminate, packing, ranking, sharding, sketches, substrings, tokenfiles
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -42,3 +42,8 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, and which one to keep."""
     return sketches.near_duplicates(_table(spark, source_dir, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without the 400-byte passages that occur more than once."""
+    return substrings.repeat_report(_table(spark, source_dir, "documents"))
