@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, packing, ranking, sharding, sketches, substrings, tokenfiles
+from lakeload.llm import decontaminate, packing, personal, ranking, sharding, sketches, substrings, tokenfiles
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -47,3 +47,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of each document without the 400-byte passages that occur more than once."""
     return substrings.repeat_report(_table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document, plain and disguised."""
+    return personal.personal_data_report(_table(spark, source_dir, "documents"))
