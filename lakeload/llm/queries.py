@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, packing, personal, ranking, sharding, sketches, substrings, tokenfiles
+from lakeload.llm import decontaminate, packing, personal, ranking, secrets, sharding, sketches, substrings, tokenfiles
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -52,3 +52,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in each document, plain and disguised."""
     return personal.personal_data_report(_table(spark, source_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in each document, found by patterns and by a tagger that learns from them."""
+    return secrets.secret_report(_table(spark, source_dir, "documents"))
