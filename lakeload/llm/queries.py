@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, packing, personal, ranking, secrets, sharding, sketches, substrings, tokenfiles
+from lakeload.llm import decontaminate, neighbours, packing, personal, ranking, secrets, sharding, sketches, substrings, tokenfiles
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -57,3 +57,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in each document, found by patterns and by a tagger that learns from them."""
     return secrets.secret_report(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, how many each is linked with, and which one to keep."""
+    return neighbours.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)
