@@ -9,8 +9,8 @@ in another. Sorting all suffixes of a corpus would find them, but only suffixes
 3. The occurrences of an anchor are sorted by the text after it, and by the text before it read
    backwards. Suffixes are compared by prefix hashes: a binary search finds the length of their common
    part, and the next byte decides. In either order an occurrence's neighbours share the most text.
-4. The shared text is confirmed byte by byte. If the neighbours leave open whether another occurrence
-   reaches further, the occurrence is compared with all of its anchor.
+4. The shared text is confirmed byte by byte. Where the neighbours leave open whether another occurrence
+   reaches further, the 400-byte strings in question are hashed and sorted.
 """
 
 from __future__ import annotations
@@ -127,6 +127,33 @@ def _shared(text: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray) ->
     return np.where(wrong, -1000, left), np.where(wrong, -1000, right)
 
 
+def _search_windows(group: np.ndarray, text: np.ndarray, ends: np.ndarray, open_: np.ndarray, bound: np.ndarray, found: np.ndarray) -> None:
+    """Settle ``found`` for occurrences whose farthest neighbours before and after the anchor differ: some
+    other occurrence may share a full string that starts between those bounds. For each start in question
+    the strings of all the anchor's occurrences are hashed, equal ones sorted together and confirmed."""
+    low, high = np.full(group.max() + 1, LENGTH), np.full(group.max() + 1, -1)
+    np.minimum.at(low, group[open_], REACH - bound[open_, 1])
+    np.maximum.at(high, group[open_], bound[open_, 0])
+    rows = np.flatnonzero(high[group] >= 0)
+    sums = prefix_hashes(text[rows])
+    own = mix(group[rows].astype(np.uint64) + np.uint64(1))
+    low, high = low[group[rows]], high[group[rows]]
+    _, down = powers(text.shape[1])
+    for before in range(int(low.min()), int(high.max()) + 1):
+        at = REACH - before
+        here = np.flatnonzero(
+            (low <= before) & (before <= high) & (ends[rows, 0] >= before) & (ends[rows, 1] >= REACH - before))
+        strings = (sums[here, at + LENGTH] - sums[here, at]) * down[at] + own[here]
+        order = np.argsort(strings, kind="stable")
+        strings, here = strings[order], rows[here[order]]
+        same = np.flatnonzero(strings[1:] == strings[:-1])
+        if len(same):
+            a, b = here[same], here[same + 1]
+            equal = (text[a, at : at + LENGTH] == text[b, at : at + LENGTH]).all(1)
+            hit = np.append(a[equal], b[equal])
+            found[hit] = np.maximum(found[hit], [before, REACH - before])
+
+
 def reach(group: np.ndarray, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """How far before and after each anchor its text is repeated: two columns, -1 where no string of the
     full length around it is. ``text`` has the bytes around each occurrence, ``ends`` how many of them on
@@ -142,15 +169,9 @@ def reach(group: np.ndarray, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         good = both[0] + both[1] + ANCHOR >= LENGTH
         for end in (0, 1):
             np.maximum.at(found[:, end], np.append(a[good], b[good]), np.tile(both[end][good], 2))
-    for i in np.flatnonzero((bound.sum(1) + ANCHOR >= LENGTH) & (found < bound).any(1)):
-        others = np.flatnonzero(group == group[i])
-        others = others[others != i]
-        for at in range(0, len(others), BLOCK_ROWS):
-            part = others[at : at + BLOCK_ROWS]
-            both = _shared(text, ends, np.full(len(part), i), part)
-            good = both[0] + both[1] + ANCHOR >= LENGTH
-            if good.any():
-                found[i] = np.maximum(found[i], [both[0][good].max(), both[1][good].max()])
+    open_ = (bound.sum(1) + ANCHOR >= LENGTH) & (found < bound).any(1)
+    if open_.any():
+        _search_windows(group, text, ends, open_, bound, found)
     return found
 
 
