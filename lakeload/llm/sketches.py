@@ -163,7 +163,7 @@ def _confirm(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
     Two documents are linked when their distinct shingles of ``words`` words (A-Z as a-z) overlap by at
@@ -178,14 +178,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
         F.first("bands").alias("bands"))
     nodes = staged(nodes, "sketched-sets")
-    member = nodes.select(F.explode("bands").alias("bucket"), "node", "n")
+    member = nodes.select(F.posexplode("bands").alias("band", "bucket"), "node", "n")
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
     shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     member = staged(member.join(shared, "bucket").withColumn("rank", F.row_number().over(order)), "buckets")
-    links, labels, done = None, None, 0
+    links, labels = None, None
+    # The first pivots of a few bands connect most of a large group of copies. After that, members are compared
+    # with the next pivots of all their buckets unless they are connected already.
+    done, pivots, bands = 0, 1, 4
     while True:
-        # Members are compared with the next pivots of their bucket unless they are connected already.
-        todo = member.where(F.col("members") > done + 1)
+        todo = member.where((F.col("members") > done + 1) & (F.col("band") < bands))
         if labels is not None:
             todo = todo.join(labels, todo["node"] == labels["id"], "left").withColumn(
                 "component", F.coalesce("component", "node")).drop("id")
@@ -204,7 +206,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, pivots:
         found = _links(docs, nodes, pairs, words, percent)
         links = found if links is None else links.unionByName(found)
         labels = components(links)
-        done, pivots = done + pivots, pivots * 4
+        if bands < REGISTERS:
+            done, pivots, bands = 0, 2, REGISTERS
+        else:
+            done, pivots = done + pivots, pivots * 4
     joined = sketched.select("doc_id", "n_shingles", "node").join(labels, F.col("node") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     lowest = joined.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("low"))

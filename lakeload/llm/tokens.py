@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Cached parts of texts in a worker; the cache starts anew beyond it.
-CACHED = 1_000_000
+CACHED = 600_000
 
 # White space, control and format characters: a space before one of them is no safe place to cut.
 _INVISIBLE = "\\s\x00-\x20\x7f-\xa0\u00ad\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff"
@@ -29,6 +29,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+# Latin words with plain punctuation or single line ends: tokenizers of both kinds begin a new piece wherever
+# letters, punctuation and line ends meet, so such a part has the ids of its pieces.
+_PIECES = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[.,;:!?|]+|\n")
+
+
 class Encoder:
     """Encodes texts without special tokens."""
 
@@ -42,18 +47,37 @@ class Encoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, parts: list[str]) -> None:
-        """Keep the ids of new parts. The first part of a text is marked by a leading NUL, which no
-        other part begins with; all others had a space before them."""
-        texts = [p[1:] if p[:1] == "\0" else " " + p for p in parts]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        places = len(self.ids) + np.cumsum(sizes) - sizes
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
+        """Keep the ids of new parts. A leading NUL marks text that had no space before it, as at the start of
+        a document; no part begins with one otherwise."""
+        pieces, whole = {}, {}
+        for part in parts:
+            head, text = ("\0", part[1:]) if part[:1] == "\0" else ("", part)
+            own = _PIECES.findall(text)
+            plain = "\n\n" not in text and text[:1] != "\n" and text[-1:] != "\n"
+            if len(own) > 1 and plain and sum(map(len, own)) == len(text):
+                whole[part] = [head + own[0], *("\0" + p for p in own[1:])]
+                pieces.update(dict.fromkeys(p for p in whole[part] if p not in self.index))
+            else:
+                pieces[part] = None
+        if pieces:
+            texts = [p[1:] if p[:1] == "\0" else " " + p for p in pieces]
+            found = self.tokenizer.encode_batch([texts], is_pretokenized=True, add_special_tokens=False)[0]
+            words = np.array(found.word_ids, np.int64)
+            self._keep(list(pieces), np.bincount(words, minlength=len(texts)), np.array(found.ids, np.uint32))
+        if whole:
+            flat = [self.index[p] for own in whole.values() for p in own]
+            sizes = self.sizes[flat]
+            ends = np.cumsum(sizes)
+            ids = self.ids[np.repeat(self.places[flat] - ends + sizes, sizes) + np.arange(ends[-1])]
+            counts = np.fromiter(map(len, whole.values()), np.int64, len(whole))
+            totals = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])])
+            self._keep(list(whole), totals, ids)
+
+    def _keep(self, parts: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
         self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts)), strict=True))
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.places = np.concatenate([self.places, places])
-        self.ids = np.concatenate([self.ids, flat])
+        self.places = np.concatenate([self.places, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin (one more entry closes the
