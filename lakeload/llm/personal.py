@@ -129,15 +129,15 @@ def identifiers(text: str) -> list[dict]:
     return spans.in_order(plain, hidden, KINDS)
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with a ``spans`` column of all personal data in it. Null and empty texts
-    have none; repeated rows are each searched; a column named ``spans`` is replaced."""
-    return spans.find(docs, lambda: identifiers, text)
+def find_personal_data(docs: DataFrame, text: str = "text", name: str = "spans") -> DataFrame:
+    """``docs`` without the text, with a column ``name`` of all personal data in it. Null and empty texts
+    have none; repeated rows are each searched; a column of that name is replaced."""
+    return spans.find(docs, lambda: identifiers, text, name)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with personal data in the text replaced by its kind, as in ``<email>``."""
-    found = find_personal_data(docs.withColumn("_text", docs[text]), "_text").withColumnRenamed("spans", "_spans")
+    found = find_personal_data(docs.withColumn("_text", docs[text]), "_text", "_spans")
     return found.withColumn(text, spans.masked(text, "_spans")).select(*docs.columns)
 
 

@@ -242,10 +242,10 @@ def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Tag
     return Tagger().fit(varied(examples)) if any(BEGIN in t for _, t in examples) else Tagger()
 
 
-def find_secrets(docs: DataFrame, text: str = "text", tagger: Tagger | None = None) -> DataFrame:
-    """``docs`` without the text, with a ``spans`` column of all secrets in it; ``tagger`` is learned from
+def find_secrets(docs: DataFrame, text: str = "text", tagger: Tagger | None = None, name: str = "spans") -> DataFrame:
+    """``docs`` without the text, with a column ``name`` of all secrets in it; ``tagger`` is learned from
     ``docs`` where none is given. Null and empty texts have none; repeated rows are each searched; a
-    column named ``spans`` is replaced."""
+    column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger or train(docs, text))
 
     def finder():
@@ -260,12 +260,12 @@ def find_secrets(docs: DataFrame, text: str = "text", tagger: Tagger | None = No
 
         return secrets
 
-    return spans.find(docs, finder, text)
+    return spans.find(docs, finder, text, name)
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", tagger: Tagger | None = None) -> DataFrame:
     """``docs`` with each secret in the text replaced by its kind, as in ``<access>``."""
-    found = find_secrets(docs.withColumn("_text", docs[text]), "_text", tagger).withColumnRenamed("spans", "_spans")
+    found = find_secrets(docs.withColumn("_text", docs[text]), "_text", tagger, "_spans")
     return found.withColumn(text, spans.masked(text, "_spans")).select(*docs.columns)
 
 

@@ -6,8 +6,8 @@ into the sketch of the whole by taking the larger register each, and registers o
 
 1. Documents with the same set are one node; everything below is done once for each node.
 2. Bands of registers are hashed to buckets. In each bucket nodes are compared with a few members, the
-   pivots. Where that leaves a bucket in several components, more pivots follow, until every pair of a
-   bucket was compared or is connected. A large group of copies thus costs a few comparisons each.
+   pivots, so a large group of copies costs a few comparisons each. Where that leaves a bucket in several
+   components, the sketches of its unconnected pairs are all compared, without writing the pairs out.
 3. The likelihood of both sketches' registers gives the similarity; pairs well below are dropped.
 4. The others are confirmed on their full sets of shingles, and components follow from the links.
 """
@@ -182,34 +182,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
     shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     member = staged(member.join(shared, "bucket").withColumn("rank", F.row_number().over(order)), "buckets")
-    links, labels = None, None
-    # The first pivots of a few bands connect most of a large group of copies. After that, members are compared
-    # with the next pivots of all their buckets unless they are connected already.
-    done, pivots, bands = 0, 1, 4
-    while True:
-        todo = member.where((F.col("members") > done + 1) & (F.col("band") < bands))
-        if labels is not None:
-            todo = todo.join(labels, todo["node"] == labels["id"], "left").withColumn(
-                "component", F.coalesce("component", "node")).drop("id")
-            mixed = todo.groupBy("bucket").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
-            todo = todo.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
-            if todo.isEmpty():
-                break
-        else:
-            todo = todo.withColumn("component", F.col("node"))
-        pivot = todo.where((F.col("rank") > done) & (F.col("rank") <= done + pivots)).select(
-            "bucket", F.col("node").alias("p"), F.col("n").alias("pn"), F.col("rank").alias("pr"), F.col("component").alias("pc"))
-        pairs = todo.join(pivot, "bucket").where(
-            (F.col("rank") > F.col("pr")) & (F.col("component") != F.col("pc"))
-            & (100 * F.least("n", "pn") >= percent * F.greatest("n", "pn"))
-        ).select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct()
-        found = _links(docs, nodes, pairs, words, percent)
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        if bands < REGISTERS:
-            done, pivots, bands = 0, 2, REGISTERS
-        else:
-            done, pivots = done + pivots, pivots * 4
+    # The first member of a few buckets connects most of a large group of copies; the first two of every bucket
+    # connect most of the rest.
+    found = _confirmed(docs, nodes, _likely_pairs(nodes, _pivot_pairs(member.where("band < 4"), 1, percent), percent), words, percent)
+    labels = components(found)
+    pairs = _likely_pairs(nodes, _pivot_pairs(_unconnected(member, labels), 2, percent), percent)
+    links = found.unionByName(_confirmed(docs, nodes, pairs, words, percent))
+    labels = components(links)
+    # What larger buckets still hold of several components is compared in full, within the bucket.
+    rest = _unconnected(member.where("members > 3"), labels).join(nodes.select("node", "registers"), "node")
+    rest = rest.select("bucket", "node", "n", "component", "registers").repartition("bucket").sortWithinPartitions("bucket")
+    pairs = staged(rest.mapInArrow(_within(percent), "a long, b long").distinct(), "likely-pairs")
+    if not pairs.isEmpty():
+        labels = components(links.unionByName(_confirmed(docs, nodes, pairs, words, percent)))
     joined = sketched.select("doc_id", "n_shingles", "node").join(labels, F.col("node") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     lowest = joined.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("low"))
@@ -218,12 +203,73 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                          F.coalesce(F.coalesce("low", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes whose full sets are similar enough."""
+def _unconnected(member: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their ``component``."""
+    known = member.join(labels, F.col("node") == F.col("id"), "left").withColumn(
+        "component", F.coalesce("component", "node")).drop("id")
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
+    return known.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
+def _pivot_pairs(member: DataFrame, pivots: int, percent: int) -> DataFrame:
+    """Each bucket's first ``pivots`` members with those after them, unless connected or of too different sizes."""
+    if "component" not in member.columns:
+        member = member.withColumn("component", F.col("node"))
+    pivot = member.where(F.col("rank") <= pivots).select(
+        "bucket", F.col("node").alias("p"), F.col("n").alias("pn"), F.col("rank").alias("pr"), F.col("component").alias("pc"))
+    return member.join(pivot, "bucket").where(
+        (F.col("rank") > F.col("pr")) & (F.col("component") != F.col("pc"))
+        & (100 * F.least("n", "pn") >= percent * F.greatest("n", "pn"))
+    ).select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct()
+
+
+def _least(percent: int) -> float:
+    """The estimate below which a pair is not at the threshold: four standard errors less."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+
+def _within(percent: int):
+    """Likely pairs of different components within each bucket, by their registers."""
+    least = _least(percent)
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, sizes, groups = (rows[c].to_numpy() for c in ("node", "n", "component"))
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        for i in range(len(ids) - 1):
+            size = sizes[i + 1 :]
+            near = np.flatnonzero((groups[i + 1 :] != groups[i]) & (100 * np.minimum(size, sizes[i]) >= percent * np.maximum(size, sizes[i]))) + i + 1
+            near = near[(registers[near] == registers[i]).mean(1) >= least - 0.02]
+            if len(near):
+                own = np.broadcast_to(registers[i], (len(near), REGISTERS))
+                near = near[similarity(own, registers[near], np.full(len(near), sizes[i]), sizes[near]) >= least]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(ids[i], ids[near])), pa.array(np.maximum(ids[i], ids[near]))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            edges = np.flatnonzero(np.diff(batch["bucket"].to_numpy())) + 1
+            for a, b in zip([0, *edges], [*edges, len(batch)], strict=True):
+                if held and a < b and held[-1]["bucket"][0].as_py() != batch["bucket"][int(a)].as_py():
+                    yield from pairs(pa.Table.from_batches(held))
+                    held = []
+                if a < b:
+                    held.append(batch.slice(int(a), int(b - a)))
+        if held:
+            yield from pairs(pa.Table.from_batches(held))
+
+    return run
+
+
+def _likely_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave the threshold within reach."""
     side = {x: nodes.select(F.col("node").alias(x), F.col("n").alias("n" + x), F.col("registers").alias("r" + x)) for x in "ab"}
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-    likely = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_likely(least), "a long, b long")
-    likely = staged(likely, "likely-pairs")
+    likely = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_likely(_least(percent)), "a long, b long")
+    return staged(likely, "likely-pairs")
+
+
+def _confirmed(docs: DataFrame, nodes: DataFrame, likely: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of nodes whose full sets are similar enough."""
     wanted = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
     ids = nodes.join(wanted, "node").select("doc_id")
 
