@@ -221,6 +221,13 @@ MODE_SCHEMA = T.StructType(
 )
 
 
+def _raise_failures(results) -> None:
+    """Stop with the errors of all tables that failed to load."""
+    failed = [r for r in results if r.status == "failed"]
+    if failed:
+        raise RuntimeError("; ".join(f"{r.table_name}: {r.error}" for r in failed))
+
+
 def bronze_load_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load mode of every bronze table in two runs: run 1 finds no tables (all refresh); run 2
     follows run 1's loads (refresh only for tables without a watermark or with an empty target)."""
@@ -228,7 +235,7 @@ def bronze_load_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "bronze-load-mode")
     second = run_time(FIRST_INCREMENTAL_DAY)
     rows = [(1, name, load_mode(spec, warehouse, FIRST_LOAD)) for name, spec in SPECS.items()]
-    load_bronze(warehouse, src, FIRST_LOAD)
+    _raise_failures(load_bronze(warehouse, src, FIRST_LOAD))
     rows += [(2, name, load_mode(spec, warehouse, second)) for name, spec in SPECS.items()]
     return spark.createDataFrame(rows, MODE_SCHEMA)
 
@@ -238,8 +245,6 @@ def daily_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     written. Tables load independently; a failure is reported and does not stop the others."""
     warehouse = Warehouse.fresh(spark, "daily-bronze-load")
     results = load_bronze(warehouse, source_frames(spark, source_dir), FIRST_LOAD)
-    failed = [r for r in results if r.status == "failed"]
-    if failed:
-        raise RuntimeError("; ".join(f"{r.table_name}: {r.error}" for r in failed))
+    _raise_failures(results)
     return load_report(spark, results)
 

@@ -43,14 +43,14 @@ def pending_orders_complete(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Payment methods and couriers the shop's derived payments and shipments use.
 PAYMENT_METHODS = ("Credit Card", "Bank Transfer", "E-Wallet")
-COURIERS = ("JNE", "SiCepat", "GoSend", "J&T")
+COURIERS = ("Paket Cepat", "TXE", "K&P Logistik", "KilatKirim", "GoAntar Express")
 # Shipping cost: 15,000 to 100,000 in steps of 1,000.
 SHIPPING_COST_MIN, SHIPPING_COST_MAX, SHIPPING_COST_STEP = 15_000, 100_000, 1_000
 # Share of packed shipments (percent) that have no courier yet.
 PACKED_WITHOUT_COURIER = 20
 
 
-def derive_fulfilment(orders: DataFrame, seed: int = 42) -> DataFrame:
+def derive_fulfilment(orders: DataFrame, seed: int = 42, couriers: tuple[str, ...] = COURIERS) -> DataFrame:
     """One payment and one shipment for every order whose cleaned status is not ``Cancelled``.
 
     The payment is ``Success``, 1 to 60 minutes after the order, by one of the payment methods.
@@ -63,7 +63,7 @@ def derive_fulfilment(orders: DataFrame, seed: int = 42) -> DataFrame:
     key = F.col("order_id")
     delivered = F.col("__status") == "Completed"
     method = F.element_at(F.array(*[F.lit(m) for m in PAYMENT_METHODS]), (draw(seed, "payment_method", key, len(PAYMENT_METHODS)) + 1).cast("int"))
-    courier = F.element_at(F.array(*[F.lit(c) for c in COURIERS]), (draw(seed, "courier_name", key, len(COURIERS)) + 1).cast("int"))
+    courier = F.element_at(F.array(*[F.lit(c) for c in couriers]), (draw(seed, "courier_name", key, len(couriers)) + 1).cast("int"))
     steps = (SHIPPING_COST_MAX - SHIPPING_COST_MIN) // SHIPPING_COST_STEP + 1
     cost = (F.lit(SHIPPING_COST_MIN) + F.lit(SHIPPING_COST_STEP) * draw(seed, "shipping_cost", key, steps)).cast("decimal(18,2)")
     digits_hash = F.md5(F.concat_ws("|", F.lit(str(seed)), F.lit("tracking_number"), key))

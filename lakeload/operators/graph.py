@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def shared_value_components(
-    df: DataFrame, id_col: str, values: Sequence[Column], max_rounds: int = 100
+    df: DataFrame, id_col: str, values: Sequence[Column]
 ) -> DataFrame:
     """``(id_col, component)``: the smallest id of the record's component, where two records are
     linked when any of ``values`` is equal (NULL and empty values link nothing)."""
@@ -29,7 +29,7 @@ def shared_value_components(
         members = m if members is None else members.unionByName(m)
     members = members.distinct().checkpoint(eager=True)
     labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         value_label = members.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         best = members.join(value_label, "value").groupBy("id").agg(F.min("vlabel").alias("cand"))
         stepped = labels.join(best, "id", "left").select(
@@ -42,7 +42,4 @@ def shared_value_components(
         settled = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped
         if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
+            return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))

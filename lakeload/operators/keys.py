@@ -21,12 +21,13 @@ def consecutive_keys(
 ) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in ``order_by`` order (which must be unique).
 
-    Rows are range-partitioned by the sort key into ``buckets`` and sorted inside each bucket; a
+    Rows are range-partitioned by the sort key into ``buckets`` (by default the session's number of
+    shuffle partitions, which follows the data) and sorted inside each bucket; a
     row's number is the rows in earlier buckets plus its position in its own. The bucketed, sorted
     data is checkpointed to the shared folder first, so the numbering cannot change if a task is
     retried. Only the per-bucket counts (one row per bucket) are combined in a single task.
     """
-    parts = buckets or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     placed = ordered.withColumn("__bucket", F.spark_partition_id()).withColumn(
         "__pos",

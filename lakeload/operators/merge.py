@@ -97,8 +97,6 @@ def update_where(
             .limit(limit)
             .select(F.col(key).alias("__chosen"))
         )
-        if limit <= 1_000_000:
-            chosen = F.broadcast(chosen)
         marked = df.join(chosen, F.col(key) == F.col("__chosen"), "left").withColumn(
             flag, F.col("__chosen").isNotNull()
         ).drop("__chosen")

@@ -181,7 +181,11 @@ def load_table(
     written = warehouse.write(out, BRONZE, spec.name, run_at)
     if mode == "upsert":
         # The rows this run wrote for the batch's keys: later history runs read only these.
-        touched = written.join(batch.select(spec.key), spec.key, "left_semi").select(*written.columns)
+        # With all columns merged they are the staged batch itself, so the merged table is not read again.
+        if columns is None:
+            touched = batch.select(*[F.col(name).cast(kind).alias(name) for name, kind in written.dtypes])
+        else:
+            touched = written.join(batch.select(spec.key), spec.key, "left_semi").select(*written.columns)
         warehouse.append(touched, BRONZE, changes_table(spec.name), run_at)
     warehouse.unstage(spec.name, run_at)
     return LoadResult(spec.name, mode, written.count(), "loaded")
