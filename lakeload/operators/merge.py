@@ -58,7 +58,10 @@ def upsert(
     batch = changes.select(*[F.col(c).cast(types[c]).alias(f"__new_{c}") for c in write]).withColumn(
         "__hit", F.lit(True)
     )
-    joined = target.alias("t").join(batch, F.col(f"t.{key}") == F.col(f"__new_{key}"), "full_outer")
+    # Only rows that the batch touches meet it in the outer join; the others pass through.
+    touched = target.join(changes.select(key), key, "left_semi").select(*out_cols)
+    untouched = target.join(changes.select(key), key, "left_anti").select(*out_cols)
+    joined = touched.alias("t").join(batch, F.col(f"t.{key}") == F.col(f"__new_{key}"), "full_outer")
     hit = F.col("__hit").isNotNull()
     exprs = []
     for c in out_cols:
@@ -69,7 +72,7 @@ def upsert(
             exprs.append(F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
             exprs.append(F.col(f"t.{c}").alias(c))
-    return joined.select(*exprs)
+    return untouched.unionByName(joined.select(*exprs))
 
 
 def update_where(

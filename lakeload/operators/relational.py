@@ -124,3 +124,19 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     rest = [c for c in df.columns]
     best = F.max(F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], F.struct(*rest).alias("__row")))
     return df.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(best.alias("__best")).select("__best.__row.*")
+
+
+def _same_keys(df: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    wanted = keyed.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    return df.join(wanted, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)], how)
+
+
+def rows_with_keys(df: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose keys ``keyed`` holds (NULL equals NULL). Where ``keyed`` is small, it is
+    broadcast and ``df`` is not shuffled."""
+    return _same_keys(df, keyed, keys, "left_semi")
+
+
+def rows_without_keys(df: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose keys ``keyed`` lacks: the rest of :func:`rows_with_keys`."""
+    return _same_keys(df, keyed, keys, "left_anti")

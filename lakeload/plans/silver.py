@@ -3,7 +3,7 @@
 Ids become text (never cut, so lines and shipments still join their order), money becomes
 ``double``, and labels are cleaned to one spelling (see :func:`lakeload.functions.sentence_case`).
 ``extra`` columns pass through unchanged after the fact's columns.
-Each run re-reads the whole bronze table, cleans it and advances the fact's history by
+Each run cleans the bronze rows written since the last one and advances the fact's history by
 ``updated_at``.
 """
 
@@ -102,14 +102,14 @@ def closed_table(fact: str) -> str:
     return f"{fact}__closed"
 
 
-def read_history(warehouse: Warehouse, fact: str, before_run=None) -> DataFrame | None:
+def read_history(warehouse: Warehouse, fact: str, before_run=None, layer: str = SILVER) -> DataFrame | None:
     """Every version of a fact as of its newest run (or the newest run before ``before_run``):
     that run's open versions and the closed versions appended by it and earlier runs."""
-    stamp = warehouse.committed_stamp(SILVER, open_table(fact), before_run)
+    stamp = warehouse.committed_stamp(layer, open_table(fact), before_run)
     if stamp is None:
         return None
-    opened = warehouse.read(SILVER, open_table(fact), before_run=before_run)
-    closed = warehouse.read_parts(SILVER, closed_table(fact), schema=opened.schema, through=stamp)
+    opened = warehouse.read(layer, open_table(fact), before_run=before_run)
+    closed = warehouse.read_parts(layer, closed_table(fact), schema=opened.schema, through=stamp)
     return closed.unionByName(opened)
 
 

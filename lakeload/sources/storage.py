@@ -3,7 +3,7 @@
 Parquet has no row-level update, so every load writes a whole new version of its table into a fresh
 folder and readers take the newest *committed* version (one whose ``_SUCCESS`` marker Spark's output
 committer wrote at job commit). A failed or interrupted write leaves no marker, so readers keep
-seeing the previous version; nothing is overwritten in place and nothing is deleted.
+seeing the previous version; nothing is overwritten in place.
 
 Versions are named after the run that wrote them, so a run can
 
@@ -43,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: dict[tuple[str, str], list[str]] = {}
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Warehouse:
@@ -151,8 +152,18 @@ class Warehouse:
         read back from storage (which also cuts the lineage of what was written)."""
         path = self._new_version_path(layer, table, run_at)
         df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault((layer, table), []).append(path)
         return self.spark.read.parquet(path)
 
+    def drop_superseded(self, layer: str, table: str, keep: int = 2) -> None:
+        """Delete the older versions of a replaced table that this warehouse object wrote itself, all
+        but the newest ``keep``, so that a stream of many batches does not store a copy per batch.
+        Versions of earlier runs stay. Not for append-only tables, whose parts all count."""
+        paths = self._written.get((layer, table), [])
+        while len(paths) > keep:
+            jpath = self._path(paths.pop(0))
+            self._fs(jpath).delete(jpath, True)
+
     def stage(self, df: DataFrame, table: str, run_at) -> DataFrame:
         """Write an intermediate result (such as a run's change batch) once and read it back, so
         later steps see one stable snapshot and do not recompute it from the source. Release it
