@@ -5,8 +5,10 @@ in another. Sorting all suffixes of a corpus would find them, but only suffixes
 
 1. Of all 64-byte strings within each 400 bytes, the one with the smallest hash is an anchor. Equal
    passages have the same anchors, and there are few: one in about 170 bytes.
-2. For anchors whose hash occurs twice or more, the bytes around them are gathered by hash.
-3. The occurrences of an anchor are sorted by the text after it, and by the text before it read
+2. Occurrences with the same 336 bytes on either side are repeated as far as any comparison looks. A
+   128-bit digest of those bytes finds them, so whole copies never meet in one task.
+3. One occurrence of each kind that is left for an anchor brings its bytes, gathered by the anchor's hash.
+   The occurrences of an anchor are sorted by the text after it, and by the text before it read
    backwards. Suffixes are compared by prefix hashes: a binary search finds the length of their common
    part, and the next byte decides. In either order an occurrence's neighbours share the most text.
 4. The shared text is confirmed byte by byte. Where the neighbours leave open whether another occurrence
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -175,16 +178,29 @@ def reach(group: np.ndarray, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return found
 
 
+def surroundings(data: np.ndarray, places: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A 128-bit digest, as two columns, of the text around each anchor and of where the anchor lies in it."""
+    view = memoryview(data)
+    stretches = zip((places - before).tolist(), (places + ANCHOR + after).tolist(), before.tolist(), strict=True)
+    digests = b"".join([xxhash.xxh3_128_digest(view[first:last], seed) for first, last, seed in stretches])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, starts = text_bytes(batch.column(2))
         for a, b in document_runs(starts):
             hashes, places = anchors(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
-            doc = np.searchsorted(starts, places + starts[a], "right") - 1
+            places = places + starts[a]
+            doc = np.searchsorted(starts, places, "right") - 1
+            before = np.minimum(places - starts[doc], REACH)
+            after = np.minimum(starts[doc + 1] - places - ANCHOR, REACH)
+            around = surroundings(data, places, before, after)
             yield pa.RecordBatch.from_arrays([
-                pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(doc)), batch.column(1).take(pa.array(doc)),
-                pa.array((places + starts[a] - starts[doc]).astype(np.int32)),
-            ], ["anchor", "doc", "mark", "place"])
+                pa.array(hashes.view(np.int64)), pa.array(around[:, 0]), pa.array(around[:, 1]),
+                batch.column(0).take(pa.array(doc)), batch.column(1).take(pa.array(doc)),
+                *(pa.array(x.astype(np.int32)) for x in (places - starts[doc], before, after)),
+            ], ["anchor", "around", "around2", "doc", "mark", "place", "before", "after"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,15 +287,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of each other."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("mark"), "doc_id", "text")
-    schema = "anchor long, doc long, mark long, place int"
-    found = staged(keyed.select("doc", "mark", "text").mapInArrow(_find_anchors, schema), "anchors")
-    several = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-    listed = found.join(several, "anchor").groupBy("doc", "mark").agg(F.collect_set(F.struct("anchor", "place")).alias("listed"))
+    found = staged(keyed.select("doc", "mark", "text").mapInArrow(
+        _find_anchors, "anchor long, around long, around2 long, doc long, mark long, place int, before int, after int"), "anchors")
+    kind = ["anchor", "around", "around2"]
+    differ = (F.min("around") != F.max("around")) | (F.min("around2") != F.max("around2"))
+    several = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), differ.alias("differ")).where("n > 1").drop("n")
+    shared = staged(found.join(several, "anchor"), "shared-anchors")
+
+    # Anchors whose occurrences all have the same surroundings are settled; of the others, the kinds seen twice.
+    kinds = shared.where("differ").groupBy(*kind).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "mark", "place")).alias("one"))
+    copies = shared.where("NOT differ").select(*found.columns).unionByName(
+        shared.where("differ").join(kinds.where("n > 1").select(*kind), kind).select(*found.columns))
+    copied = copies.select("doc", "mark", (F.col("place") - F.col("before")).alias("first"),
+                           (F.col("place") + ANCHOR + F.col("after")).alias("last"))
+
+    listed = kinds.select("anchor", "one.*").groupBy("doc", "mark").agg(F.collect_set(F.struct("anchor", "place")).alias("listed"))
     around = keyed.join(listed, ["doc", "mark"]).select("doc", "mark", "text", "listed").mapInArrow(
-        _surroundings, schema + ", before int, after int, bytes binary")
-    spans = around.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        _surroundings, "anchor long, doc long, mark long, place int, before int, after int, bytes binary")
+    compared = around.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeats, "doc long, mark long, first int, last int")
-    spans = staged(spans, "repeats").groupBy("doc", "mark").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = staged(copied.unionByName(compared), "repeats").groupBy("doc", "mark").agg(
+        F.collect_set(F.struct("first", "last")).alias("spans"))
     return keyed.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
