@@ -44,6 +44,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key``, by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch[key].to_numpy()
+        edges = np.flatnonzero(np.diff(values)) + 1
+        for first, last in zip([0, *edges], [*edges, len(batch)], strict=True):
+            if held and first < last and held[-1][key][0].as_py() != values[first]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if first < last:
+                held.append(batch.slice(int(first), int(last - first)))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def document_runs(starts: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges ``[first, last)`` of about ``run_bytes`` each, never splitting a document."""
     first, rows = 0, len(starts) - 1

@@ -6,10 +6,11 @@ into the sketch of the whole by taking the larger register each, and registers o
 
 1. Documents with the same set are one node; everything below is done once for each node.
 2. Bands of registers are hashed to buckets. In each bucket nodes are compared with a few members, the
-   pivots, so a large group of copies costs a few comparisons each. Where that leaves a bucket in several
-   components, the sketches of its unconnected pairs are all compared, without writing the pairs out.
+   pivots, so a large group of copies costs a few comparisons each.
 3. The likelihood of both sketches' registers gives the similarity; pairs well below are dropped.
 4. The others are confirmed on their full sets of shingles, and components follow from the links.
+5. Where that leaves a bucket in several components, all its unconnected pairs are compared within the
+   bucket, first by sketch, then on full sets. Only links that join two components leave it.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import Words, document_runs, mix, sequence_hash, staged, text_bytes
+from lakeload.llm.common import Words, document_runs, mix, sequence_hash, staged, text_bytes, whole_keys
 from lakeload.llm.graph import components
 
 REGISTERS = 256
 SCALE = 1.001  # ratio of neighbouring register values' draws
 RATE = 20.0
+# Members and shingles of a bucket that meet in one task; larger buckets are split into blocks.
+BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
 
@@ -180,7 +184,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = staged(nodes, "sketched-sets")
     member = nodes.select(F.posexplode("bands").alias("band", "bucket"), "node", "n")
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
-    shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
+    shared = member.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where(F.col("members") > 1)
     member = staged(member.join(shared, "bucket").withColumn("rank", F.row_number().over(order)), "buckets")
     # The first member of a few buckets connects most of a large group of copies; the first two of every bucket
     # connect most of the rest.
@@ -189,12 +194,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = _likely_pairs(nodes, _pivot_pairs(_unconnected(member, labels), 2, percent), percent)
     links = found.unionByName(_confirmed(docs, nodes, pairs, words, percent))
     labels = components(links)
-    # What larger buckets still hold of several components is compared in full, within the bucket.
-    rest = _unconnected(member.where("members > 3"), labels).join(nodes.select("node", "registers"), "node")
-    rest = rest.select("bucket", "node", "n", "component", "registers").repartition("bucket").sortWithinPartitions("bucket")
-    pairs = staged(rest.mapInArrow(_within(percent), "a long, b long").distinct(), "likely-pairs")
-    if not pairs.isEmpty():
-        labels = components(links.unionByName(_confirmed(docs, nodes, pairs, words, percent)))
+    rest = _joining(docs, nodes, _unconnected(member.where("members > 3"), labels), words, percent)
+    if not rest.isEmpty():
+        labels = components(links.unionByName(rest))
     joined = sketched.select("doc_id", "n_shingles", "node").join(labels, F.col("node") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     lowest = joined.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("low"))
@@ -228,39 +230,83 @@ def _least(percent: int) -> float:
     return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
 
 
-def _within(percent: int):
-    """Likely pairs of different components within each bucket, by their registers."""
+def _comparisons(rows: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of a bucket's two blocks with a mask of those it may be linked with, and the rows' components,
+    which the caller may merge. Rows of the largest component meet the others only."""
+    sizes, own = rows["n"].to_numpy(), rows["own"].to_numpy()
+    _, group, counts = np.unique(rows["component"].to_numpy(), return_inverse=True, return_counts=True)
+    one_block = own.min() == own.max()
+    for i in np.flatnonzero(group != counts.argmax()):
+        open_pairs = (group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        if not one_block:
+            open_pairs &= own != own[i]
+        if open_pairs.any():
+            yield i, open_pairs, group
+
+
+def _by_sketch(percent: int):
+    """The rows of each key that have a likely partner in another component."""
     least = _least(percent)
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, sizes, groups = (rows[c].to_numpy() for c in ("node", "n", "component"))
-        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        for i in range(len(ids) - 1):
-            size = sizes[i + 1 :]
-            near = np.flatnonzero((groups[i + 1 :] != groups[i]) & (100 * np.minimum(size, sizes[i]) >= percent * np.maximum(size, sizes[i]))) + i + 1
-            near = near[(registers[near] == registers[i]).mean(1) >= least - 0.02]
-            if len(near):
-                own = np.broadcast_to(registers[i], (len(near), REGISTERS))
-                near = near[similarity(own, registers[near], np.full(len(near), sizes[i]), sizes[near]) >= least]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(ids[i], ids[near])), pa.array(np.maximum(ids[i], ids[near]))], ["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_keys(batches, "key"):
+            registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            sizes, likely = rows["n"].to_numpy(), np.zeros(len(rows), bool)
+            for i, open_pairs, _ in _comparisons(rows, percent):
+                near = np.flatnonzero(open_pairs & ~(likely & likely[i]))
+                near = near[(registers[near] == registers[i]).mean(1) >= least - 0.02]
+                if len(near):
+                    same = np.broadcast_to(registers[i], (len(near), REGISTERS))
+                    near = near[similarity(same, registers[near], np.full(len(near), sizes[i]), sizes[near]) >= least]
+                    likely[near] = True
+                    likely[i] |= len(near) > 0
+            yield from rows.drop_columns(["registers"]).filter(pa.array(likely)).to_batches()
+
+    return run
+
+
+def _by_shingles(percent: int):
+    """Links between the rows of each key on their full sets: as many as join all components that belong together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            edges = np.flatnonzero(np.diff(batch["bucket"].to_numpy())) + 1
-            for a, b in zip([0, *edges], [*edges, len(batch)], strict=True):
-                if held and a < b and held[-1]["bucket"][0].as_py() != batch["bucket"][int(a)].as_py():
-                    yield from pairs(pa.Table.from_batches(held))
-                    held = []
-                if a < b:
-                    held.append(batch.slice(int(a), int(b - a)))
-        if held:
-            yield from pairs(pa.Table.from_batches(held))
+        for rows in whole_keys(batches, "key"):
+            ids, sizes = rows["node"].to_numpy(), rows["n"].to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            known, codes = np.unique(np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint64), return_inverse=True)
+            held, links = np.zeros(len(known), np.int32), []
+            for i, open_pairs, group in _comparisons(rows, percent):
+                own = codes[starts[i] : starts[i] + sizes[i]]
+                held[own] = 1
+                both = np.add.reduceat(held[codes], starts)
+                held[own] = 0
+                linked = np.flatnonzero(open_pairs & (100 * both >= percent * (sizes + sizes[i] - both)))
+                for other, at in zip(*np.unique(group[linked], return_index=True), strict=True):
+                    links.append(sorted((ids[i], ids[linked[at]])))
+                    group[group == other] = group[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
 
     return run
 
 
+def _joining(docs: DataFrame, nodes: DataFrame, member: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join the components which ``member``'s buckets still hold apart.
+
+    A large bucket is split into blocks, and each two blocks meet under a key of their own."""
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    spread = member.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "own", "node", "n", "component")
+    sketched = spread.join(nodes.select("node", "registers"), "node").select("key", "own", "node", "n", "component", "registers")
+    likely = sketched.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _by_sketch(percent), "key long, own long, node long, n long, component long")
+    likely = staged(likely, "likely-members")
+    sets = _full_sets(docs, nodes, likely.select("node").distinct(), words)
+    full = likely.join(sets, "node").select("key", "own", "node", "n", "component", "shingles")
+    full = full.repartition("key").sortWithinPartitions("key")
+    return staged(full.mapInArrow(_by_shingles(percent), "a long, b long"), "links")
+
+
 def _likely_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sketches leave the threshold within reach."""
     side = {x: nodes.select(F.col("node").alias(x), F.col("n").alias("n" + x), F.col("registers").alias("r" + x)) for x in "ab"}
@@ -268,9 +314,8 @@ def _likely_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
     return staged(likely, "likely-pairs")
 
 
-def _confirmed(docs: DataFrame, nodes: DataFrame, likely: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes whose full sets are similar enough."""
-    wanted = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
+def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``node, shingles`` for the nodes in ``wanted``, made anew from a text of each."""
     ids = nodes.join(wanted, "node").select("doc_id")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +325,13 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, likely: DataFrame, words: int,
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(hashes, first)), _binary(sets)], ["node", "shingles"])
 
     texts = docs.join(ids, "doc_id", "left_semi").select("text")
-    sets = staged(texts.mapInArrow(full, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+    return staged(texts.mapInArrow(full, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+
+
+def _confirmed(docs: DataFrame, nodes: DataFrame, likely: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of nodes whose full sets are similar enough."""
+    wanted = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
+    sets = _full_sets(docs, nodes, wanted, words)
     both = likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
     return staged(both.mapInArrow(_confirm(percent), "a long, b long"), "links")
