@@ -4,10 +4,12 @@
    those near it in every order: a first, rough list of neighbours.
 2. In each round, the neighbours of a node are compared with one another, since a neighbour's neighbour is
    likely a neighbour. Every node keeps the best it has met.
-3. Neighbours above the threshold are links. A list can be full of links; so each node's list is enlarged
-   to its whole component, compared in blocks that bound what a task holds. Only counts leave a block.
-4. A sample of nodes is compared with all others. If links are missing, the search goes on with new
-   projections and a wider reach.
+3. Neighbours above the threshold are links. A list full of links can hide others. So the nodes with such
+   lists search again, now only outside the component they are in, until no list is full of links.
+4. Each node is compared with its whole component, in blocks that bound what a task holds. Only counts
+   leave a block.
+5. A sample of nodes is compared with all others. If links are missing, the search for links between
+   components goes on with new projections and a wider reach, and at last compares all nodes in blocks.
 """
 
 from __future__ import annotations
@@ -65,27 +67,38 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[
 
 
 def _nearby(reach: int):
-    """Compares each node with those that follow it in an order."""
+    """Compares each node with those of other components that follow it in an order. Where many of one
+    component follow each other, the first ``reach`` stand for them, so that they do not part the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, last, length = None, None, 0
         for batch in batches:
-            table = pa.Table.from_batches([batch])
+            if not len(batch):
+                continue
+            own, at = batch["component"].to_numpy(), np.arange(len(batch))
+            changes = np.concatenate([[last is None or own[0] != last], own[1:] != own[:-1]])
+            place = at - np.maximum.accumulate(np.where(changes, at, -length))
+            last, length = own[-1], int(place[-1]) + 1
+            table = pa.Table.from_batches([batch.filter(pa.array(place < reach))])
             table = pa.concat_tables([held, table]) if held is not None else table
             held = table.slice(max(0, len(table) - reach))
-            ids, x = table["node"].to_numpy(), _matrix(table["unit"]).astype(np.float32)
+            if len(table) < 2:
+                continue
+            ids, group, x = table["node"].to_numpy(), table["component"].to_numpy(), _matrix(table["unit"]).astype(np.float32)
             for step in range(1, min(reach, len(ids) - 1) + 1):
-                cosine = np.einsum("ij,ij->i", x[:-step], x[step:]).astype(np.float64)
-                for a, b in ((ids[:-step], ids[step:]), (ids[step:], ids[:-step])):
+                apart = np.flatnonzero(group[:-step] != group[step:])
+                cosine = np.einsum("ij,ij->i", x[apart], x[apart + step]).astype(np.float64)
+                for a, b in ((ids[apart], ids[apart + step]), (ids[apart + step], ids[apart])):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], ["node", "other", "cosine"])
 
     return run
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares the neighbours of each node with one another; yields those better than a node's worst."""
+    """Compares the neighbours of each node that are in different components with one another; yields those
+    better than a node's worst."""
     for table in _groups(batches, "pivot", 4096):
-        pivot, ids, worst = (table[c].to_numpy() for c in ("pivot", "node", "worst"))
+        pivot, ids, worst, group = (table[c].to_numpy() for c in ("pivot", "node", "worst", "component"))
         x = _matrix(table["unit"]).astype(np.float32)
         edges = np.flatnonzero(np.concatenate([[True], pivot[1:] != pivot[:-1], [True]]))
         sizes = np.diff(edges)
@@ -98,7 +111,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             y = x[part] * (part >= 0)[:, :, None]
             cosine = np.matmul(y, y.transpose(0, 2, 1))
             better = (cosine > worst[part][:, :, None] + 1e-6) & (part >= 0)[:, :, None] & (part >= 0)[:, None, :]
-            better &= ~np.eye(part.shape[1], dtype=bool)
+            better &= group[part][:, :, None] != group[part][:, None, :]
             g, a, b = np.nonzero(better)
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[part[g, a]]), pa.array(ids[part[g, b]]), pa.array(cosine[g, a, b].astype(np.float64)),
@@ -116,24 +129,31 @@ def _first_lists(nodes: DataFrame, size: int, seed: int, reach: int, keep: int)
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(seed).standard_normal((size, ORDERS * 32))
         weights = np.left_shift(np.int64(1), np.arange(32, dtype=np.int64))[::-1]
-        for batch in batches:
+        for batch in filter(len, batches):
             signs = (_matrix(batch["unit"]) @ planes > 0).reshape(len(batch), ORDERS, 32)
             for n in range(ORDERS):
                 code = signs[:, n] @ weights + (np.int64(n) << 32)
-                yield pa.RecordBatch.from_arrays([pa.array(code), batch["node"], batch["unit"]], ["code", "node", "unit"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(code), *(batch[c] for c in ("node", "component", "unit"))], ["code", "node", "component", "unit"])
 
-    ordered = nodes.select("node", "unit").mapInArrow(codes, "code long, node long, unit binary")
+    ordered = nodes.select("node", "component", "unit").mapInArrow(codes, "code long, node long, component long, unit binary")
     ordered = ordered.repartitionByRange("code", "node").sortWithinPartitions("code", "node")
     found = ordered.mapInArrow(_nearby(reach), "node long, other long, cosine double").dropDuplicates(["node", "other"])
     return _best(found, keep).drop("rank")
 
 
-def _refined(lists: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
-    """One round: every node's neighbours, and the nodes it is a neighbour of, meet."""
-    seen = lists.select(F.col("node").alias("pivot"), F.col("other").alias("node")).unionByName(
-        _best(lists, keep, "other").select(F.col("other").alias("pivot"), "node")).distinct()
+def _ties(lists: DataFrame, keep: int) -> DataFrame:
+    """``pivot, node``: every node's neighbours, and the nodes it is a neighbour of."""
+    return lists.select(F.col("node").alias("pivot"), F.col("other").alias("node")).unionByName(
+        _best(lists, keep, "other").select(F.col("other").alias("pivot"), "node"))
+
+
+def _refined(lists: DataFrame, inner: DataFrame | None, nodes: DataFrame, keep: int) -> DataFrame:
+    """One round: the nodes around each node meet, those of its own component in ``inner`` included."""
+    seen = _ties(lists, keep)
+    seen = (seen if inner is None else seen.unionByName(_ties(inner, keep))).distinct()
     worst = lists.groupBy("node").agg(F.when(F.count(F.lit(1)) >= keep, F.min("cosine")).otherwise(F.lit(-1.0)).alias("worst"))
-    meeting = seen.join(nodes.select("node", "unit").join(worst, "node"), "node")
+    meeting = seen.join(nodes.select("node", "component", "unit").join(worst, "node", "left").fillna(-1.0, ["worst"]), "node")
     meeting = meeting.repartition("pivot").sortWithinPartitions("pivot")
     met = meeting.mapInArrow(_met, "node long, other long, cosine double")
     merged = lists.unionByName(met).dropDuplicates(["node", "other"])
@@ -158,21 +178,48 @@ def _counted(threshold: float):
     return run
 
 
-def _link_counts(nodes: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """``node, links``: all vectors of its component that a node is linked with, itself included."""
-    sizes = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    member = nodes.join(labels, F.col("node") == F.col("id")).join(sizes, "component").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+def _block_pairs(member: DataFrame) -> DataFrame:
+    """Every node of ``member`` once for each block of its ``whole``, on either side: rows of a ``key`` are two
+    blocks to compare. ``blocks`` is their number in the whole."""
+    member = member.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     sides = F.flatten(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.array(
-        F.struct(F.xxhash64("component", "own", i).alias("key"), F.lit(True).alias("left")),
-        F.struct(F.xxhash64("component", i, "own").alias("key"), F.lit(False).alias("left")))))
-    spread = member.select(F.explode(sides).alias("side"), "node", "unit", "copies").select("side.*", "node", "unit", "copies")
-    spread = spread.repartition("key").sortWithinPartitions("key")
+        F.struct(F.xxhash64("whole", "own", i).alias("key"), F.lit(True).alias("left")),
+        F.struct(F.xxhash64("whole", i, "own").alias("key"), F.lit(False).alias("left")))))
+    kept = ["node", "component", "unit", "copies"]
+    spread = member.select(F.explode(sides).alias("side"), *kept).select("side.*", *kept)
+    return spread.repartition("key").sortWithinPartitions("key")
+
+
+def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
+    """``node, links``: all vectors of its component that a node is linked with, itself included."""
+    sizes = grouped.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    spread = _block_pairs(grouped.join(sizes, "component").withColumn("whole", F.col("component")))
     return spread.mapInArrow(_counted(threshold), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _all_joins(grouped: DataFrame, total: int, threshold: float) -> DataFrame:
+    """``a, b``: all components with a link between them, by comparing all nodes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, "key", BLOCK):
+            key, left = table["key"].to_numpy(), table["left"].to_numpy(zero_copy_only=False)
+            group, x = table["component"].to_numpy(), _matrix(table["unit"])
+            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                one, two = a + np.flatnonzero(left[a:b]), a + np.flatnonzero(~left[a:b])
+                for i in range(0, len(one), BLOCK):
+                    part = one[i : i + BLOCK]
+                    m, n = np.nonzero((x[part] @ x[two].T >= threshold) & (group[part][:, None] < group[two]))
+                    joined = np.unique(np.stack([group[part[m]], group[two[n]]]), axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(joined[0]), pa.array(joined[1])], ["a", "b"])
+
+    spread = _block_pairs(grouped.withColumns({"whole": F.lit(0), "blocks": F.lit(-(-total // BLOCK))}))
+    return staged(spread.mapInArrow(run, "a long, b long").distinct(), "vector-links")
+
+
 def _recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """The share of links that a sample of nodes, compared with all, has in ``counts``."""
+    """The share of its links with other nodes that a node has in ``counts``: the mean of a sample of linked
+    nodes, compared with all. Each node counts alike, so a large group does not hide what others miss."""
     rows = nodes.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(AUDITED).select("node", "unit").toArrow()
     if not len(rows):
         return 1.0
@@ -189,9 +236,9 @@ def _recall(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["node", "true"])
 
     true = nodes.select("node", "unit", "copies").mapInArrow(run, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    both = true.join(nodes.select("node", "copies"), "node").join(counts, "node", "left").agg(
-        F.sum(F.coalesce("links", "copies") - 1).alias("found"), F.sum(F.col("true") - 1).alias("all")).first()
-    return both["found"] / both["all"] if both["all"] else 1.0
+    both = true.join(nodes.select("node", "copies"), "node").join(counts, "node", "left").where(F.col("true") > F.col("copies"))
+    found = both.agg(F.avg((F.coalesce("links", "copies") - F.col("copies")) / (F.col("true") - F.col("copies")))).first()[0]
+    return 1.0 if found is None else found
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: int = 3, recall: float = RECALL) -> DataFrame:
@@ -206,21 +253,35 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: i
     keyed = units.withColumn("node", F.when(F.length("unit") == size, F.xxhash64("unit")))
     nodes = staged(keyed.where("node is not null").groupBy("node").agg(
         F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies")), "vectors")
-    reach, seed, links = REACH, 1, None
     total = nodes.count()
+    reach, seed, links, inner = REACH, 1, None, None
+    grouped = searching = nodes.withColumn("component", F.col("node"))
     while True:
-        lists = staged(_first_lists(nodes, size // 8, seed, reach, NEIGHBOURS), "neighbours")
+        lists = staged(_first_lists(searching, size // 8, seed, reach, NEIGHBOURS), "neighbours")
         for _ in range(rounds):
-            lists = _refined(lists, nodes, NEIGHBOURS)
+            lists = _refined(lists, inner, searching, NEIGHBOURS)
         found = lists.where(F.col("cosine") >= threshold - 1e-4).select(
             F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         found = _exact(found, nodes, threshold)
-        links = found if links is None else links.unionByName(found).distinct()
-        labels = components(links)
-        counts = staged(_link_counts(nodes, labels, threshold), "links")
-        if reach >= total or _recall(nodes, counts, threshold) >= recall:
+        inner = lists if inner is None else inner.unionByName(lists)
+        seed += 1
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            grouped = _grouped(nodes, links)
+            full = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count().where(F.col("count") >= NEIGHBOURS)
+            searching = staged(grouped.join(full, "node", "left_semi"), "vectors")
+            if not searching.isEmpty():
+                continue
+        counts = staged(_link_counts(grouped, threshold), "links")
+        if _recall(nodes, counts, threshold) >= recall:
+            break
+        if reach >= total:
+            joins = _all_joins(grouped, total, threshold)
+            grouped = _grouped(nodes, joins if links is None else links.unionByName(joins))
+            counts = staged(_link_counts(grouped, threshold), "links")
             break
-        reach, seed = reach * 4, seed + 1
+        reach, searching = reach * 4, grouped
+    labels = grouped.select(F.col("node").alias("id"), "component")
     grouped = keyed.select("vec_id", "node").join(labels, F.col("node") == F.col("id"), "left").select(
         "vec_id", "node", F.coalesce("component", "node").alias("group"))
     lowest = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("vec_id").alias("low"))
@@ -232,6 +293,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: i
         F.coalesce("low", "vec_id").alias("component_id"), F.coalesce("low", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes with their ``component``; a node without links is one of its own."""
+    labels = components(links).withColumnRenamed("id", "node")
+    return staged(nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "vectors")
+
+
 def _exact(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose cosine in double precision reaches the threshold."""
 
