@@ -3,13 +3,15 @@
 Plain identifiers are found by exact patterns. For disguised ones, transducers rewrite the text: letters and
 digits that only look Latin, invisible characters, spelled-out digits, and "at" and "dot" in words. Each
 character of the rewritten text knows where it came from, so what the patterns find there is mapped
-back to the source text. Texts without any sign of a disguise are not rewritten.
+back to the source text.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -79,13 +81,27 @@ _HIDDEN = "\u00ad\u200b-\u200f\u2060\ufeff"
 _FOREIGN = f"[{''.join(LOOKALIKES)}！-～\U0001d400-\U0001d7ff{_HIDDEN}]"
 _NUMBER = f"(?:{'|'.join(NUMBERS)})"
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
-# Last parts of domains that are taken for one after a plain "at" and "dot", which prose has as well.
-_ENDINGS = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|us|ca)"
+# Last parts of domains: after a plain "at", which prose has as well, only these make an address.
+_ENDINGS = "|".join("""
+com org net edu gov mil int info biz name pro mobi jobs coop aero travel asia cat tel museum app dev tech online site store
+shop blog cloud xyz club live email mail news space website world agency digital design media network company solutions
+services systems software group team global center academy school university institute foundation health care bank finance
+law legal consulting studio art music video photo photos games wiki page link click top vip icu fun life today one zone
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci
+ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn
+gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc
+li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz
+om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz
+tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+""".split())
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)"
-_SIGNS = re.compile(rf"{_FOREIGN}|[\[({{<]\s*(?:at|dot|@)\s*[\])}}>]|\sdot\s|\b{_NUMBER}[\s,-]+{_NUMBER}[\s,-]+{_NUMBER}\b", re.I)
+_LABEL = "[A-Za-z0-9-]+"
+# Not "at the dot in it"; nor "at home.It was", where a sentence starts; nor "at com.site.app.run(", which is code.
+_HOST = (rf"(?!(?:the|an?|this|that|each|every|its|his|her|my|your|our|their)\s+dot\s){_LABEL}(?:(?:{_DOT}|\.){_LABEL})*"
+         rf"(?:{_DOT}|\.)(?-i:(?![A-Z][a-z]))(?:{_ENDINGS})(?![A-Za-z0-9_(-]|(?:{_DOT}|\.){_LABEL})")
 _RULES = re.compile(
     rf"(?P<char>{_FOREIGN})"
-    rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s+at\s+(?=[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}{_ENDINGS}\b))"
+    rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s+at\s+(?={_HOST}))"
     rf"|(?P<dot>(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_NUMBER}\b))"
     rf"|\b(?P<number>{_NUMBER})\b(?P<gap>[\s,-]+(?={_NUMBER}\b))?",
@@ -102,28 +118,37 @@ def _rewritten(m: re.Match) -> str:
     return "@" if m["at"] else "." if m["dot"] else "+"
 
 
-def undisguised(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and for each of its characters the start and end of its source."""
-    parts, first, last, at = [], [], [], 0
+def undisguised(text: str) -> tuple[str, Callable[[int], tuple[int, int]]]:
+    """The text without disguises, and a function from the place of a character in it to the start and end of
+    its source."""
+    parts, at, size = [], 0, 0
+    places, sources = [0], [(0, 0)]  # where a part starts, and its source: a stretch kept as it is has no end
     for m in _RULES.finditer(text):
         start, end = m.span()
         new = _rewritten(m)
         parts += [text[at:start], new]
-        first += [*range(at, start), *[start] * len(new)]
-        last += [*range(at + 1, start + 1), *[m.end("number") if m["number"] else end] * len(new)]
-        at = end
+        size += start - at
+        places += [size, size + len(new)]
+        sources += [(start, m.end("number") if m["number"] else end), (end, 0)]
+        size, at = size + len(new), end
     parts.append(text[at:])
-    return "".join(parts), first + list(range(at, len(text))), last + list(range(at + 1, len(text) + 1))
+
+    def source(place: int) -> tuple[int, int]:
+        part = bisect_right(places, place) - 1
+        start, end = sources[part]
+        return (start, end) if end else (start + place - places[part], start + place - places[part] + 1)
+
+    return "".join(parts), source
 
 
 def identifiers(text: str) -> list[dict]:
     """All personal data in a text: plain identifiers, and disguised ones that no plain one covers."""
     plain = plain_identifiers(text)
     hidden = []
-    if _SIGNS.search(text):
-        clear, first, last = undisguised(text)
+    clear, source = undisguised(text)
+    if clear != text:
         for kind, a, b in plain_identifiers(clear):
-            start, end = first[a], last[b - 1]
+            start, end = source(a)[0], source(b - 1)[1]
             if not any(k == kind and s <= start and end <= e for k, s, e in plain):
                 hidden.append((kind, start, end))
     return spans.in_order(plain, hidden, KINDS)
