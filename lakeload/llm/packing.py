@@ -1,7 +1,8 @@
 """Packing tokenised documents into fixed-length training sequences, best fit first.
 
-A sequence is a bin. Pieces are packed best-fit within each partition; bins that are nearly full, or that
-nothing left could complete, are final. The underfull rest moves up a tree: at each node the bins of a
+A sequence is a bin. Pieces are dealt over the partitions by hash, so that each has pieces of all lengths
+however the documents are ordered, and packed best-fit there; bins that are nearly full, or that nothing
+left could complete, are final. The underfull rest moves up a tree: at each node the bins of a
 few partitions are items of their own and are packed best-fit again.
 
 What moves up is bounded. After a best-fit pass at most one bin of a group is half full or less, and two
@@ -119,7 +120,8 @@ def _merge(capacity: int):
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (as ``token_pieces`` makes them) with ``sequence_id`` and ``offset``. Offsets in a sequence
     leave no gaps. Repeated rows are packed like any others; no pieces give no sequences."""
-    packed = staged(pieces.mapInArrow(_pack_partition(sequence_tokens), PACKED), "packed")
+    dealt = pieces.repartition("doc_id", "piece", "length", "ids_crc32").sortWithinPartitions("doc_id", "piece", "ids_crc32")
+    packed = staged(dealt.mapInArrow(_pack_partition(sequence_tokens), PACKED), "packed")
     bins = packed.groupBy("bin").agg(F.sum("length").alias("fill")).select(
         F.shiftright("bin", 32).alias("node"), F.col("bin").alias("root"), "fill",
         F.array("bin").alias("bins"), F.array(F.lit(0).cast("long")).alias("offsets"),
