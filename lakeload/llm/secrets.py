@@ -2,8 +2,8 @@
 
 The tagger is a linear-chain conditional random field. Each token is outside a secret, begins one or
 continues one; features are its shape, the neighbouring words and the look of its surroundings, and the
-Viterbi algorithm finds the best tags of a stretch together. Only tokens that mix letters and digits
-can begin a secret, so stretches without any are outside as a whole and need no tagging.
+Viterbi algorithm finds the best tags of a stretch together. Any token can begin a secret. Tagged are the
+surroundings of long tokens that mix letters and digits, and those of words that announce a credential.
 
 The tagger learns from the corpus: what the exact patterns find is a secret, the rest of those
 surroundings is not. Copies of these examples with other values and other wording teach it to go beyond the
@@ -38,8 +38,11 @@ TRAINING_ROWS = 2000
 
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=@%-]+|[^\sA-Za-z0-9+/_.=@%-]")
 _MIXED = re.compile(r"[A-Za-z][+/_.=%-]*[0-9]|[0-9][+/_.=%-]*[A-Za-z]")
+# Words that announce a credential; the short ones only where they are not part of another word.
+HINTS = ("password", "passphrase", "passwd", "passcode", "secret", "token", "credential", "bearer", "pwd", "login", "apikey", "key", "auth", "pin")
+_HINT = re.compile(rf"(?ai:{'|'.join(HINTS[:-3])}|(?<![a-z])(?:{'|'.join(HINTS[-3:])})s?(?![a-z]))")
 SHORTEST = 8
-REACH = 6  # tokens seen on either side of one that can begin a secret; a secret has no more after its first
+REACH = 6  # tokens seen on either side of one that marks a stretch
 OUTSIDE, BEGIN, INSIDE = range(3)
 DIMENSIONS = 1 << 14
 
@@ -55,17 +58,33 @@ def exact_secrets(text: str) -> list[tuple[Span, int]]:
     return found + [(("hex", *m.span()), m.start()) for m in _HEX.finditer(text)]
 
 
-def _can_begin(token: str) -> bool:
+def _mixed(token: str) -> bool:
     return len(token) >= SHORTEST and bool(_MIXED.search(token))
 
 
+def _marks(token: str) -> bool:
+    return _mixed(token) or bool(_HINT.search(token))
+
+
+def _places(text: str) -> list[int]:
+    """Where mixed tokens and hints are."""
+    found = [m.start() for m in _MIXED.finditer(text)]
+    lower = text.replace("İ", "I").lower()  # the one letter that is longer in lower case
+    for hint in HINTS:
+        at = lower.find(hint)
+        while at >= 0:
+            if _HINT.match(text, at):
+                found.append(at)
+            at = lower.find(hint, at + 1)
+    return sorted(found)
+
+
 def stretches(text: str) -> Iterator[list[tuple[str, int]]]:
-    """The tokens, with their places, around each one that can begin a secret; near ones share a stretch."""
+    """The tokens, with their places, around each long mixed one and each hint; near ones share a stretch."""
     end = 0
-    for m in _MIXED.finditer(text):
-        if m.start() < end:
+    for start in _places(text):
+        if start < end:
             continue
-        start = m.start()
         # Whole tokens within a bounded distance, so that a very long line is not read again and again.
         left = max(end, start - 120)
         before = [(t[0], t.start()) for t in _TOKEN.finditer(text, left, start) if t.start() > left or left in (0, end)]
@@ -74,11 +93,11 @@ def stretches(text: str) -> Iterator[list[tuple[str, int]]]:
         tokens, quiet = [], 0
         for t in _TOKEN.finditer(text, first):
             tokens.append((t[0], t.start()))
-            quiet = 0 if _can_begin(t[0]) else quiet + 1
+            quiet = 0 if _marks(t[0]) else quiet + 1
             if quiet > REACH:
                 break
         end = tokens[-1][1] + len(tokens[-1][0])
-        if any(_can_begin(t) for t, _ in tokens):
+        if any(_marks(t) for t, _ in tokens):
             yield before + tokens
 
 
@@ -97,7 +116,7 @@ def features(tokens: list[str]) -> list[list[int]]:
         own = [
             "bias", look, "s" + _shape(token), f"n{min(len(token) // 4, 12)}", f"d{digits * 5 // len(token)}",
             f"v{distinct * 5 // len(token)}", f"hex{not token.strip('0123456789abcdef')}", f"at{'@' in token}",
-            f"dots{min(token.count('.'), 3)}", f"begin{_can_begin(token)}", f"up{any(map(str.isupper, token))}",
+            f"dots{min(token.count('.'), 3)}", f"mixed{_mixed(token)}", f"up{any(map(str.isupper, token))}", f"0{words[i]}",
         ]
         for step in (-3, -2, -1, 1):
             near = words[i + step] if 0 <= i + step < len(words) else "|"
@@ -119,7 +138,6 @@ class Tagger:
 
     def _scores(self, tokens: list[str], rows: np.ndarray) -> np.ndarray:
         scores = self.emit[rows].sum(1)
-        scores[[not _can_begin(t) for t in tokens], BEGIN] = -1e4
         scores[0, INSIDE] = -1e4
         return scores
 
@@ -191,35 +209,51 @@ def _example(text: str) -> Iterator[tuple[list[str], list[int]]]:
         tags, within = [], -1
         for token, at in stretch:
             hit = next((v for v, end in known if at < end and at + len(token) > v), -1)
-            tags.append(OUTSIDE if hit < 0 else INSIDE if hit == within else BEGIN if _can_begin(token) else OUTSIDE)
-            within = hit if tags[-1] != OUTSIDE else -1
+            tags.append(OUTSIDE if hit < 0 else INSIDE if hit == within else BEGIN)
+            within = hit
         yield [t for t, _ in stretch], tags
 
 
-# Words that announce a credential, and forms that mix letters and digits without being one.
-HINTS = ("password", "passphrase", "secret", "token", "key", "credential", "bearer", "auth", "pwd", "login")
+# Forms that mix letters and digits without being a credential.
 HARMLESS = ("user{}@mail.example.com", "https://example.com/page{}", "2024-01-{}T10:00:00Z", "version-{}.2b", "IMG_{}.jpg",
             "order-{}a", "chapter{}.html", "{}th-century", "model-x{}")
 
 
-def varied(examples: list[tuple[list[str], list[int]]], seed: int = 3) -> list[tuple[list[str], list[int]]]:
-    """The examples, and copies with made-up values: secrets of other forms after other hints, and harmless
-    tokens in the place of secrets without a hint."""
-    draw, more = random.Random(seed), []
+def _value(draw: random.Random, words: list[str]) -> str:
+    """A made-up secret: a key, a passphrase of joined words, a numeric code or a short password."""
     alphabets = (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.hexdigits.lower()[:16],
                  string.ascii_letters + string.digits + "+/_-")
+    form = draw.random()
+    if form < 0.5:
+        return draw.choice(("", "", "", "ghp_", "sk_live_", "xoxb-")) + "".join(draw.choices(draw.choice(alphabets), k=draw.randint(12, 44))) + "7x"
+    if form < 0.7:
+        value = ""
+        while len(value) < 13:
+            value += draw.choice(words) if words else "".join(draw.choices(string.ascii_lowercase, k=5))
+        return value
+    if form < 0.85:
+        return "".join(draw.choices(string.digits, k=draw.randint(4, 12)))
+    return "".join(draw.choices(string.ascii_letters, k=draw.randint(3, 7))) + str(draw.randint(1, 9999))
+
+
+def varied(examples: list[tuple[list[str], list[int]]], seed: int = 3) -> list[tuple[list[str], list[int]]]:
+    """The examples, and copies with made-up values: secrets of other forms after other hints, and, in the place
+    of secrets, harmless tokens without a hint and plain words after one."""
+    draw, more = random.Random(seed), []
     for tokens, tags in examples:
         begins = [i for i, t in enumerate(tags) if t == BEGIN]
         if not begins:
             continue
         i = draw.choice(begins)
-        value = draw.choice(("", "", "", "ghp_", "sk_live_", "xoxb-")) + "".join(draw.choices(draw.choice(alphabets), k=draw.randint(12, 44))) + "7x"
         words = [t for t, g in zip(tokens[:i], tags, strict=False) if g == OUTSIDE and t.isalpha()][:-1]
-        hint = [draw.choice(HINTS), *draw.choice(([], ["is"], [":"], ["="], ["=", '"']))]
-        after = [t for t in tokens[i + 1 :] if t.isalpha()]
-        more.append((words + hint + [value] + after, [0] * (len(words) + len(hint)) + [BEGIN] + [0] * len(after)))
-        plain = words + [draw.choice(HARMLESS).format(draw.randint(10, 99999))] + after
-        more.append((plain, [0] * len(plain)))
+        after = [t for t, g in zip(tokens[i + 1 :], tags[i + 1 :], strict=True) if g == OUTSIDE and t.isalpha()]
+        common = [w.lower() for w in words + after if w.isascii()]
+        announced = lambda: [draw.choice(HINTS), *draw.choice(([], ["is"], [":"], ["="], ["=", '"']))]
+        hint = announced()
+        more.append((words + hint + [_value(draw, common)] + after, [0] * (len(words) + len(hint)) + [BEGIN] + [0] * len(after)))
+        for plain in (words + [draw.choice(HARMLESS).format(draw.randint(10, 99999))] + after,
+                      words + announced()[:2] + [draw.choice(common or ["required"])] + after):
+            more.append((plain, [0] * len(plain)))
     return examples + more
 
 
@@ -229,7 +263,7 @@ def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Tag
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [x for t in batch.column(0).to_pylist() if t and _MIXED.search(t) for x in _example(t)]
+            found = [x for t in batch.column(0).to_pylist() if t for x in _example(t)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[0] for x in found], pa.list_(pa.string())), pa.array([x[1] for x in found], pa.list_(pa.int32())),
             ], ["tokens", "tags"])
