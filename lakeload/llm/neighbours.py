@@ -270,7 +270,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: i
             grouped = _grouped(nodes, links)
             full = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count().where(F.col("count") >= NEIGHBOURS)
             searching = staged(grouped.join(full, "node", "left_semi"), "vectors")
-            if not searching.isEmpty():
+            # Within one component there is nothing to join.
+            if searching.agg(F.min("component") < F.max("component")).first()[0]:
                 continue
         counts = staged(_link_counts(grouped, threshold), "links")
         if _recall(nodes, counts, threshold) >= recall:
