@@ -12,6 +12,9 @@ Each module holds one operation on a table of documents or vectors:
 - ``tokenfiles``: write token ids into succinct, searchable files and read them back.
 - ``sharding``: place documents in a tree of regions, racks and shards.
 - ``substrings``: remove long passages that occur more than once.
+- ``spellings``: group words one letter apart and find the common form of each.
+- ``phrases``: find phrases whose words belong together, from counts kept in automata.
+- ``mixing``: mix sources of text in given proportions.
 
 ``queries`` has one ready-to-run function of ``(spark, source_dir)`` for each of them.
 """

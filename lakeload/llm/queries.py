@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import decontaminate, neighbours, packing, personal, ranking, secrets, sharding, sketches, substrings, tokenfiles
+from lakeload.llm import (
+    decontaminate, mixing, neighbours, packing, personal, phrases, ranking, secrets, sharding, sketches, substrings, tokenfiles,
+)
 from lakeload.llm.tokens import tokenizer_file
 
 
@@ -62,3 +64,13 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.9 or more, how many each is linked with, and which one to keep."""
     return neighbours.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document goes into a mix of one and a half times all words, weighted by source."""
+    return mixing.mix_report(_table(spark, source_dir, "documents"))
