@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.common import BASE, Words, document_runs, mix, staged, text_bytes
 
-# Words that make one automaton. More words share more paths and take more memory: about 150 bytes a word.
-SHARD_WORDS = 1 << 21
+# Words that make one automaton. More words share more paths but take more memory: about 250 bytes a word.
+SHARD_WORDS = 1 << 19
 # Counted paths that may wait before they are summed.
-WAITING = 1 << 21
+WAITING = 1 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
