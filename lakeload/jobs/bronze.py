@@ -152,16 +152,17 @@ def bronze_payments_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
     return _catch_up(spark, source_dir, "payments")
 
 
-def daily_order_batches(changes: DataFrame) -> DataFrame:
+def daily_order_batches(changes: DataFrame, days_back: int = 1) -> DataFrame:
     """Every daily orders batch at once: per capture day and order, the latest image captured that
-    day, kept when its updated_at is at or after the previous midnight. Adds ``run_day`` (date)."""
+    day, kept when its updated_at is at or after the midnight ``days_back`` days before. Adds
+    ``run_day`` (date)."""
     day = F.to_date("captured_at")
     per_day = latest_per_key(changes.withColumn("run_day", day), ["run_day", "order_id"], ["captured_at"])
-    since = F.timestamp_add("DAY", F.lit(-1), F.col("run_day").cast("timestamp_ntz"))
+    since = F.timestamp_add("DAY", F.lit(-days_back), F.col("run_day").cast("timestamp_ntz"))
     return per_day.where(F.col("updated_at") >= since)
 
 
-def replay_orders(first_load: DataFrame, changes: DataFrame) -> DataFrame:
+def replay_orders(first_load: DataFrame, changes: DataFrame, days_back: int = 1) -> DataFrame:
     """The bronze orders table after applying every daily run, in day order, to ``first_load``.
 
     Every run overwrites matched orders unconditionally, so after all runs an order holds the row
@@ -169,7 +170,7 @@ def replay_orders(first_load: DataFrame, changes: DataFrame) -> DataFrame:
     first-load row. That is computed in one pass (latest day per order, then one merge) instead of
     rewriting the table once per day; the result is the same table.
     """
-    batches = daily_order_batches(changes)
+    batches = daily_order_batches(changes, days_back)
     last = latest_per_key(batches, "order_id", ["run_day"])
     ingested = F.timestamp_add("MINUTE", F.lit(30), F.col("run_day").cast("timestamp_ntz"))
     rows = SPECS["orders"].build({"orders": last}, extra=["run_day"]).withColumns(
@@ -248,3 +249,27 @@ def daily_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     _raise_failures(results)
     return load_report(spark, results)
 
+
+def late_changes_backfill(spark: SparkSession, source_dir: str, days_back: int = 9) -> DataFrame:
+    """Orders that a replay of the change feed with a cutoff ``days_back`` days before each run leaves otherwise than
+    the daily replay does: 'added' where the daily tables lack the order, else 'newer', 'older' or 'changed' by
+    update time. A wide cutoff recovers late changes, but a late image can also set an order back."""
+    warehouse = Warehouse.fresh(spark, "orders-backfill")
+    load_table(warehouse, SPECS["orders"], source_frames(spark, source_dir), FIRST_LOAD, mode="refresh")
+    first, changes = warehouse.read(BRONZE, "orders"), order_changes(spark, source_dir)
+    wide = warehouse.write(replay_orders(first, changes, days_back), BRONZE, "orders_backfill", CATCH_UP_RUN)
+    daily = replay_orders(first, changes)
+    compared = [c for c in first.columns if c != "_ingested_at"]
+    sides = [df.select(F.col("order_id").alias(f"{name}_id"), F.struct(*compared).alias(name)) for df, name in ((wide, "wide"), (daily, "daily"))]
+    both = sides[0].join(sides[1], F.col("wide_id") == F.col("daily_id"), "full_outer").where(~F.col("wide").eqNullSafe(F.col("daily")))
+    new, old = F.col("wide.updated_at"), F.col("daily.updated_at")
+    effect = (
+        F.when(F.col("daily_id").isNull(), "added")
+        .when(new.eqNullSafe(old), "changed")
+        .when(old.isNull() | (new > old), "newer")
+        .otherwise("older")
+    )
+    return both.select(
+        F.coalesce("wide_id", "daily_id").alias("order_id"), effect.alias("effect"),
+        F.col("daily.order_status").alias("daily_status"), F.col("wide.order_status").alias("backfill_status"),
+        old.alias("daily_updated_at"), new.alias("backfill_updated_at"))

@@ -7,12 +7,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.draws import draw
+from lakeload.functions.draws import draw, order_code
 from lakeload.functions.text import sentence_case
 from lakeload.functions.time import shift_time, ts
 from lakeload.jobs.common import source_frames
+from lakeload.operators.keys import assign_keys, consecutive_keys
 from lakeload.operators.merge import update_where
-from lakeload.operators.relational import contains_ci
+from lakeload.operators.relational import contains_ci, latest_per_key
+from lakeload.sources.storage import Warehouse
 
 # Bulk completion: how many pending orders, and the clock stamped on them.
 COMPLETE_LIMIT = 100
@@ -84,3 +86,39 @@ def derive_fulfilment(orders: DataFrame, seed: int = 42, couriers: tuple[str, ..
 def fulfilment_derive(spark: SparkSession, source_dir: str) -> DataFrame:
     """A payment and a shipment for every order not cancelled, fixed by the order's status."""
     return derive_fulfilment(source_frames(spark, source_dir)["orders"])
+
+
+# When the repeated orders of a further day are placed.
+NEXT_DAY = _dt.datetime(2026, 3, 28, 0, 0)
+
+
+def repeat_latest_orders(
+    orders: DataFrame, items: DataFrame, products: DataFrame, placed_at=NEXT_DAY
+) -> tuple[DataFrame, DataFrame]:
+    """Every customer's latest order placed again at ``placed_at``: the new orders and their lines.
+
+    Orders are numbered on from the number of ``orders``, by customer; lines take ids after the highest in
+    ``items``, by order number. Both are numbered by ranges, without a sort in one task. Lines keep product
+    and quantity and take the product's present price. A new order's total is unknown until it ships."""
+    latest = latest_per_key(orders.where("user_id IS NOT NULL"), "user_id", ["order_date", "order_id"])
+    numbered = consecutive_keys(latest, ["user_id"], name="number", start=orders.count() + 1)
+    placed = numbered.withColumnRenamed("order_id", "copied_id").withColumn("order_id", order_code("INCR", "number", F.md5("copied_id")))
+    price = products.select("product_id", F.col("base_price").alias("unit_price_at_purchase"))
+    lines = items.select("order_id", F.col("item_id").alias("copied_item"), "product_id", "quantity")
+    lines = placed.select("number", "order_id", "user_id", "copied_id").join(
+        lines.withColumnRenamed("order_id", "copied_id"), "copied_id").join(price, "product_id", "left")
+    lines = assign_keys(lines, items, "item_id", ["number", "copied_item"])
+    new_orders = placed.withColumns({
+        "order_date": ts(placed_at), "updated_at": ts(placed_at), "order_status": F.lit("Pending"),
+        "total_amount": F.lit(None).cast(orders.schema["total_amount"].dataType)}).select(*orders.columns)
+    return new_orders, lines.select("item_id", "order_id", "user_id", "product_id", "quantity", "unit_price_at_purchase")
+
+
+def next_day_orders_add(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order lines of a further day on which every customer places their latest order again; orders and lines
+    are written as tables of their own."""
+    src = source_frames(spark, source_dir)
+    warehouse = Warehouse.fresh(spark, "next-day")
+    new_orders, lines = repeat_latest_orders(src["orders"], src["order_items"], src["products"])
+    warehouse.write(new_orders, "source", "new_orders", NEXT_DAY)
+    return warehouse.write(lines, "source", "new_order_items", NEXT_DAY)

@@ -192,3 +192,53 @@ def transitions(history: DataFrame, key: str, value: str, from_name: str = "from
         .groupBy(from_name, to_name)
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
+
+
+def merge_late(history: DataFrame, changes: DataFrame, key: str, prefer: Sequence[Column], updated_at: str = "updated_at") -> DataFrame:
+    """Give changes that arrive late their place in the history; the order of arrival does not matter.
+
+    ``changes`` holds source rows with the history's data columns, any number for a key. A key has one version for each
+    time in its versions and changes. A change older than the open version splits the version it falls into, or
+    precedes the first. Of rows with equal times the first by ``prefer`` counts, so ``prefer`` must rank a row alike in
+    every run. A row without a time counts only while its key has no other. Versions of keys without
+    changes pass through; a key's versions meet in one window, as many as it has changes."""
+    cols = history.columns
+    data_cols = [c for c in cols if c not in HISTORY_COLUMNS]
+    touched = changes.select(key)
+    untouched = history.join(touched, key, "left_anti").select(*cols)
+    known = history.join(touched, key, "left_semi").select(*data_cols)
+    rows = known.unionByName(changes.select(*data_cols))
+    times = Window.partitionBy(key).orderBy(F.col(updated_at).asc_nulls_first())
+    ranked = rows.withColumns({
+        "__turn": F.row_number().over(Window.partitionBy(key, updated_at).orderBy(*prefer)),
+        "__any": F.max(updated_at).over(Window.partitionBy(key)),
+    }).where((F.col("__turn") == 1) & (F.col(updated_at).isNotNull() | F.col("__any").isNull())).drop("__turn", "__any")
+    chained = _open_version(ranked, key, updated_at).withColumn("valid_to", F.lead(updated_at).over(times))
+    return untouched.unionByName(chained.select(*cols))
+
+
+def value_by_day(history: DataFrame, value: str, amount: str, first_day, last_day) -> DataFrame:
+    """How many keys stood at each ``value`` at the start of every day from ``first_day`` to ``last_day``, and
+    their summed ``amount``: ``day, <value>, keys, amount``.
+
+    A version is an arrival on its first midnight and a departure on the first midnight that it no longer sees. Only
+    these changes are summed, one row for each day and value, and carried forward over the days between; no row is
+    made for each key and day. Amounts are summed as exact decimals of two places."""
+    midnight = lambda c: F.when(c == F.date_trunc("day", c).cast("timestamp_ntz"), F.to_date(c)).otherwise(F.date_add(F.to_date(c), 1))
+    first, last = F.lit(str(first_day)[:10]).cast("date"), F.lit(str(last_day)[:10]).cast("date")
+    after = F.date_add(last, 1)
+    seen = history.select(
+        value, F.col(amount).cast("decimal(18,2)").alias("__amount"),
+        F.greatest(midnight(F.col("valid_from")), first).alias("__in"),
+        F.least(F.coalesce(midnight(F.col("valid_to")), after), after).alias("__out"),
+    ).where(F.col("valid_from").isNotNull() & (F.col("__in") < F.col("__out")))
+    steps = seen.select(value, F.explode(F.array(
+        F.struct(F.col("__in").alias("day"), F.lit(1).alias("keys"), F.col("__amount").alias("amount")),
+        F.struct(F.col("__out").alias("day"), F.lit(-1).alias("keys"), (-F.col("__amount")).alias("amount")))).alias("s"))
+    steps = steps.groupBy(value, "s.day").agg(F.sum("s.keys").alias("keys"), F.sum("s.amount").alias("amount"))
+    by_day = Window.partitionBy(value).orderBy("day")
+    held = steps.select(
+        value, "day", F.sum("keys").over(by_day).alias("keys"), F.sum("amount").over(by_day).alias("amount"),
+        F.date_sub(F.coalesce(F.lead("day").over(by_day), after), 1).alias("__through"),
+    ).where((F.col("keys") > 0) & (F.col("day") <= last))
+    return held.select(F.explode(F.sequence("day", "__through")).alias("day"), value, "keys", F.col("amount").cast("double").alias("amount"))

@@ -143,11 +143,14 @@ def load_mode(spec: TableSpec, warehouse: Warehouse, run_at) -> str:
 
 @dataclass
 class LoadResult:
+    """What a run did to one table: ``changed_rows`` counts the rows refreshed or in the upsert's batch."""
+
     table_name: str
     mode: str
     row_count: int | None
     status: str
     error: str | None = None
+    changed_rows: int | None = None
 
 
 def load_table(
@@ -162,13 +165,16 @@ def load_table(
     """Load one bronze table for the run at ``run_at``.
 
     A refresh writes the whole extract. An upsert merges the rows changed since ``since`` into the
-    version left by the previous run. A run that already committed this table is not redone, so a
-    restarted run resumes without doubling or losing rows.
+    version left by the previous run; without changed rows that version stays. A run that already
+    committed this table is not redone, so a restarted run resumes without doubling or losing rows.
     """
     mode = mode or load_mode(spec, warehouse, run_at)
     if warehouse.has_run(BRONZE, spec.name, run_at):
-        written = warehouse.read_run(BRONZE, spec.name, run_at)
-        return LoadResult(spec.name, mode, written.count(), "resumed")
+        rows = warehouse.read_run(BRONZE, spec.name, run_at).count()
+        logged = warehouse.read_run(BRONZE, changes_table(spec.name), run_at) if mode == "upsert" else None
+        if mode == "refresh" or logged is not None:
+            return LoadResult(spec.name, mode, rows, "resumed", changed_rows=rows if logged is None else logged.count())
+        # The run stopped between the table and the log of its changes: only the log is missing.
     if mode == "refresh":
         out = spec.extract(sources, run_at)
     else:
@@ -177,8 +183,14 @@ def load_table(
         base = warehouse.read(BRONZE, spec.name, before_run=run_at)
         # The batch is read from the source once; the key check and the merge use that snapshot.
         batch = warehouse.stage(spec.changes(sources, run_at, since), spec.name, run_at)
+        changed = batch.count()
+        if not changed and base is not None:
+            warehouse.unstage(spec.name, run_at)
+            return LoadResult(spec.name, mode, base.count(), "unchanged", changed_rows=0)
         out = upsert(base, batch, spec.key, columns=columns)
-    written = warehouse.write(out, BRONZE, spec.name, run_at)
+    written = warehouse.read_run(BRONZE, spec.name, run_at)
+    if written is None:
+        written = warehouse.write(out, BRONZE, spec.name, run_at)
     if mode == "upsert":
         # The rows this run wrote for the batch's keys: later history runs read only these.
         # With all columns merged they are the staged batch itself, so the merged table is not read again.
@@ -188,7 +200,8 @@ def load_table(
             touched = written.join(batch.select(spec.key), spec.key, "left_semi").select(*written.columns)
         warehouse.append(touched, BRONZE, changes_table(spec.name), run_at)
     warehouse.unstage(spec.name, run_at)
-    return LoadResult(spec.name, mode, written.count(), "loaded")
+    rows = written.count()
+    return LoadResult(spec.name, mode, rows, "loaded", changed_rows=changed if mode == "upsert" else rows)
 
 
 def changes_table(table: str) -> str:
@@ -198,9 +211,9 @@ def changes_table(table: str) -> str:
 
 def changed_rows(warehouse: Warehouse, table: str, key: str, after: str | None, through: str) -> DataFrame | None:
     """The bronze rows written by runs after the stamp ``after`` through ``through``, the newest
-    per key, when every such run was an upsert (and so logged its rows). ``None`` when a run in
-    that span replaced the table whole, or when no run is known before it: then the whole table
-    must be compared."""
+    per key, when every such run was an upsert (and so logged its rows); no rows when no run changed
+    the table. ``None`` when a run in that span replaced the table whole, or when no run is known
+    before it: then the whole table must be compared."""
     if after is None:
         return None
     runs = [s for s in warehouse.stamps(BRONZE, table) if after < s <= through]
@@ -209,7 +222,7 @@ def changed_rows(warehouse: Warehouse, table: str, key: str, after: str | None,
         return None
     parts = warehouse.read_parts_between(BRONZE, changes_table(table), after, through, "__run")
     if parts is None:
-        return None
+        return warehouse.read(BRONZE, table).limit(0)
     return latest_per_key(parts, key, ["__run"]).drop("__run")
 
 

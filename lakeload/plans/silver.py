@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeload.config import LABEL_WIDTH
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.operators.history import snapshot_advance, snapshot_init
-from lakeload.plans.bronze import SPECS, changed_rows
+from lakeload.plans.bronze import SPECS, changed_rows, changes_table
 from lakeload.sources.storage import Warehouse, run_stamp
 
 SILVER = "silver"
@@ -154,11 +154,15 @@ def snapshot_fact(warehouse: Warehouse, fact: str, run_at) -> DataFrame:
     changed = changed_rows(warehouse, spec.bronze_table, SPECS[spec.bronze_table].key, previous, newest)
     if changed is None:
         return write_history(warehouse, fact, snapshot(opened, spec.clean(bronze), spec.key), run_at)
-    return advance_changed(warehouse, fact, opened, spec.clean(changed), run_at)
+    changed = warehouse.stage(spec.clean(changed), f"{fact}_changed", run_at)
+    if not changed.isEmpty():
+        advance_changed(warehouse, fact, opened, changed, run_at)
+    warehouse.unstage(f"{fact}_changed", run_at)
+    return read_history(warehouse, fact)
 
 
-def advance_changed(warehouse: Warehouse, fact: str, opened: DataFrame, changed: DataFrame, run_at) -> DataFrame:
-    """Advance the history with only the bronze rows written since its last run.
+def advance_changed(warehouse: Warehouse, fact: str, opened: DataFrame, changed: DataFrame, run_at) -> None:
+    """Advance the history with only the bronze rows written since its last run, one for each key.
 
     A row no run has rewritten was already compared with its open version, so it cannot open a
     new one; comparing the changed rows alone gives the same history. The changed keys are few:
@@ -169,9 +173,37 @@ def advance_changed(warehouse: Warehouse, fact: str, opened: DataFrame, changed:
     keys = changed.select(key)
     affected = opened.join(keys, key, "left_semi").select(*opened.columns)
     untouched = opened.join(keys, key, "left_anti").select(*opened.columns)
-    advanced = warehouse.stage(snapshot_advance(affected, changed, key), f"{fact}_advanced", run_at)
+    advanced = warehouse.stage(snapshot_advance(affected, changed, key, validate=False), f"{fact}_advanced", run_at)
     warehouse.append(advanced.where(F.col("valid_to").isNotNull()), SILVER, closed_table(fact), run_at)
     fresh = untouched.unionByName(advanced.where(F.col("valid_to").isNull()))
     warehouse.write(fresh, SILVER, open_table(fact), run_at)
     warehouse.unstage(f"{fact}_advanced", run_at)
-    return read_history(warehouse, fact)
+
+
+def close_deleted(warehouse: Warehouse, fact: str, source: DataFrame, run_at) -> int:
+    """Carry deletions in the source into the warehouse: rows whose key ``source`` lacks leave the fact's bronze
+    table, and their open versions end at ``run_at``. Returns how many versions were closed.
+
+    Keys are compared exactly. No version is opened, removed or otherwise changed, and without deletions nothing is
+    written, so running again changes nothing. Bronze and silver are each compared with the source, so a run
+    that stopped between them can be started again."""
+    spec = FACTS[fact]
+    key = SPECS[spec.bronze_table].key
+    keys = source.select(F.col(key).cast("string").alias("__key")).where("__key IS NOT NULL")
+
+    def gone(df: DataFrame, how: str = "left_anti") -> DataFrame:
+        return df.join(keys, F.col(key).cast("string") == F.col("__key"), how)
+
+    bronze = warehouse.read("bronze", spec.bronze_table)
+    if not gone(bronze).isEmpty():
+        warehouse.write(gone(bronze, "left_semi"), "bronze", spec.bronze_table, run_at)
+        # No row was changed, so the next history run has nothing to compare.
+        warehouse.append(bronze.limit(0), "bronze", changes_table(spec.bronze_table), run_at)
+    opened = warehouse.read(SILVER, open_table(fact))
+    ended = warehouse.stage(gone(opened).withColumn("valid_to", F.lit(run_at).cast("timestamp_ntz")), f"{fact}_ended", run_at)
+    closed = ended.count()
+    if closed:
+        warehouse.append(ended, SILVER, closed_table(fact), run_at)
+        warehouse.write(gone(opened, "left_semi"), SILVER, open_table(fact), run_at)
+    warehouse.unstage(f"{fact}_ended", run_at)
+    return closed

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeload.session import shared_dir
 
@@ -44,6 +45,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._staged: dict[tuple[str, str], list[str]] = {}
         self._written: dict[tuple[str, str], list[str]] = {}
+        # Versions never change once committed, so neither their markers nor their schemas are read again.
+        self._committed: set[str] = set()
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Warehouse:
@@ -63,6 +67,16 @@ class Warehouse:
         jpath = self._path(path)
         return bool(self._fs(jpath).exists(jpath))
 
+    def _load(self, path: str) -> DataFrame:
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(path).schema
+        return self.spark.read.schema(self._schemas[path]).parquet(path)
+
+    def _save(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
+        return self._load(path)
+
     # -- versions ------------------------------------------------------------------------------
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -77,7 +91,9 @@ class Warehouse:
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX):
-                if self._exists(f"{self.table_dir(layer, table)}/{name}/_SUCCESS"):
+                path = f"{self.table_dir(layer, table)}/{name}"
+                if path in self._committed or self._exists(f"{path}/_SUCCESS"):
+                    self._committed.add(path)
                     names.append(name)
         return sorted(names)
 
@@ -110,7 +126,7 @@ class Warehouse:
             if (after is None or stamp > after) and stamp <= through:
                 latest[stamp] = name
         frames = [
-            self.spark.read.parquet(f"{self.table_dir(layer, table)}/{name}").withColumn(stamp_column, F.lit(stamp))
+            self._load(f"{self.table_dir(layer, table)}/{name}").withColumn(stamp_column, F.lit(stamp))
             for stamp, name in sorted(latest.items())
         ]
         if not frames:
@@ -131,12 +147,12 @@ class Warehouse:
     def read(self, layer: str, table: str, before_run=None) -> DataFrame | None:
         """The newest committed version, or the newest written by a run before ``before_run``."""
         path = self._pick(layer, table, before=None if before_run is None else run_stamp(before_run))
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self._load(path)
 
     def read_run(self, layer: str, table: str, run_at) -> DataFrame | None:
         """The version committed by the run at ``run_at``."""
         path = self._pick(layer, table, at=run_stamp(run_at))
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self._load(path)
 
     def columns(self, layer: str, table: str) -> list[str]:
         """The table's columns, read from its newest version's schema."""
@@ -144,16 +160,18 @@ class Warehouse:
         return [] if df is None else df.columns
 
     def _new_version_path(self, layer: str, table: str, run_at) -> str:
-        attempt = f"{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
-        return f"{self.table_dir(layer, table)}/{_PREFIX}{run_stamp(run_at)}_{attempt}"
+        return f"{self.table_dir(layer, table)}/{_PREFIX}{run_stamp(run_at)}_{self._attempt()}"
+
+    @staticmethod
+    def _attempt() -> str:
+        return f"{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
 
     def write(self, df: DataFrame, layer: str, table: str, run_at) -> DataFrame:
         """Write ``df`` as the version of ``layer.table`` for the run at ``run_at`` and return it,
         read back from storage (which also cuts the lineage of what was written)."""
         path = self._new_version_path(layer, table, run_at)
-        df.write.mode("errorifexists").parquet(path)
         self._written.setdefault((layer, table), []).append(path)
-        return self.spark.read.parquet(path)
+        return self._save(df, path)
 
     def drop_superseded(self, layer: str, table: str, keep: int = 2) -> None:
         """Delete the older versions of a replaced table that this warehouse object wrote itself, all
@@ -164,14 +182,47 @@ class Warehouse:
             jpath = self._path(paths.pop(0))
             self._fs(jpath).delete(jpath, True)
 
+    def forget_versions(self, layer: str, table: str) -> list[str]:
+        """Delete all versions of a replaced table but the newest, so that values it no longer holds are gone from
+        storage. Only folders that this warehouse object wrote are deleted; those of earlier runs are returned, for
+        whoever runs the warehouse to delete."""
+        own = self._written.get((layer, table), [])
+        left = []
+        for name in self.versions(layer, table)[:-1]:
+            path = f"{self.table_dir(layer, table)}/{name}"
+            if path in own:
+                own.remove(path)
+                self._fs(self._path(path)).delete(self._path(path), True)
+            else:
+                left.append(path)
+        return left
+
+    def read_stamp(self, layer: str, table: str, stamp: str) -> DataFrame | None:
+        """The part or version with the run stamp ``stamp``."""
+        path = self._pick(layer, table, at=stamp)
+        return None if path is None else self._load(path)
+
+    def rewrite_part(self, df: DataFrame, layer: str, table: str, stamp: str) -> list[str]:
+        """Replace the part ``stamp`` of an append-only table. The old folder is deleted if this warehouse object wrote
+        it, else returned."""
+        old = self._pick(layer, table, at=stamp)
+        path = f"{self.table_dir(layer, table)}/{_PREFIX}{stamp}_{self._attempt()}"
+        self._save(df, path)
+        own = self._written.setdefault((layer, table), [])
+        own.append(path)
+        if old not in own:
+            return [old]
+        own.remove(old)
+        self._fs(self._path(old)).delete(self._path(old), True)
+        return []
+
     def stage(self, df: DataFrame, table: str, run_at) -> DataFrame:
         """Write an intermediate result (such as a run's change batch) once and read it back, so
         later steps see one stable snapshot and do not recompute it from the source. Release it
         with :meth:`unstage` once the run's outputs are committed."""
         path = self._new_version_path("_staging", table, run_at)
         self._staged.setdefault((table, run_stamp(run_at)), []).append(path)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._save(df, path)
 
     def unstage(self, table: str, run_at) -> None:
         """Delete the intermediate results this warehouse object staged for ``table`` in the run
