@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import document_runs, staged, text_bytes
-from lakeload.llm.tokens import encoder
+from lakeload.llm.tokens import ENCODED_BYTES, encoder
 
 SEQUENCE_TOKENS = 4096
 FAN_IN = 16
@@ -68,8 +68,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, sequence_tok
         encode = encoder(shared.value).encode
         for batch in batches:
             _, starts = text_bytes(batch.column(1))
-            for a, b in document_runs(starts):
-                ids, first = encode(batch.column(1).slice(a, b - a).to_pylist())
+            for a, b in document_runs(starts, ENCODED_BYTES):
+                ids, first = encode(batch.column(1).slice(a, b - a))
                 rows = []
                 for key, x, y in zip(batch.column(0).slice(a, b - a).to_pylist(), first[:-1], first[1:], strict=True):
                     own = np.append(ids[x:y], end_id).astype("<u4")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import document_runs, new_folder, staged, text_bytes
-from lakeload.llm.tokens import encoder
+from lakeload.llm.tokens import ENCODED_BYTES, encoder
 
 MARK = b"WAVELET1"
 BLOCK_BITS = 1 << 16
@@ -203,7 +203,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
         for batch in batches:
             _, places = text_bytes(batch.column(1))
             for a, b in document_runs(places):
-                found, starts = encode(batch.column(1).slice(a, b - a).to_pylist())
+                found, starts = encode(batch.column(1).slice(a, b - a))
                 ids.append(np.insert(found, starts[1:], end_id))
                 sizes += (np.diff(starts) + 1).tolist()
                 keys += batch.column(0).slice(a, b - a).to_pylist()

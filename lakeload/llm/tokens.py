@@ -2,24 +2,34 @@
 
 Natural text repeats its words, so each worker encodes a word once and keeps its ids. Texts are cut at
 single spaces that come before a visible character: there, byte-level and word tokenizers begin a
-new piece whatever stands before, so the ids of the parts, joined, are those of the whole text.
+new piece whatever stands before, so the ids of the parts, joined, are those of the whole text. Arrow cuts the
+texts and finds their different parts; only these reach Python.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Cached parts of texts in a worker; the cache starts anew beyond it.
-CACHED = 600_000
+# Characters of cached parts in a worker; the cache starts anew beyond them. They take about 20 bytes each.
+CACHED = 6_000_000
+# Bytes of text to encode at once: enough that words repeat, little enough for their ids to stay small.
+ENCODED_BYTES = 4 << 20
+# Parts that the tokenizer encodes at once.
+LEARNED = 20_000
 
 # White space, control and format characters: a space before one of them is no safe place to cut.
 _INVISIBLE = "\\s\x00-\x20\x7f-\xa0\u00ad\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff"
-_UNSAFE = re.compile(f" (?:[{_INVISIBLE}]|$)")
+# The same characters as Arrow's expressions write them.
+_UNSAFE = " (?:[\\s\\x00-\\x20\\x7f-\\x{a0}\\x{ad}\\x{1680}\\x{180e}\\x{2000}-\\x{200f}\\x{2028}-\\x{202f}\\x{205f}-\\x{206f}" \
+    "\\x{3000}\\x{feff}]|$)"
 _SAFE_CUT = re.compile(f" (?=[^{_INVISIBLE}])")
 
 
@@ -31,7 +41,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 # Latin words with plain punctuation or single line ends: tokenizers of both kinds begin a new piece wherever
 # letters, punctuation and line ends meet, so such a part has the ids of its pieces.
-_PIECES = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[.,;:!?|]+|\n")
+_LETTERS, _MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", ".,;:!?|"
+_PLAIN = f"^\\x00?[{_LETTERS}{_MARKS}](?:\n?[{_LETTERS}{_MARKS}])*$"
+_PIECE = f"([{_LETTERS}]+|[{_MARKS}]+|\n)"
 
 
 class Encoder:
@@ -39,63 +51,93 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Some tokenizers drop white space and mark the ids that end a word instead.
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.closing = np.array([i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)], np.uint32) if suffix else None
         self._clear()
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
+        self.characters = 0
         self.sizes = self.places = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, parts: list[str]) -> None:
         """Keep the ids of new parts. A leading NUL marks text that had no space before it, as at the start of
         a document; no part begins with one otherwise."""
-        pieces, whole = {}, {}
-        for part in parts:
-            head, text = ("\0", part[1:]) if part[:1] == "\0" else ("", part)
-            own = _PIECES.findall(text)
-            plain = "\n\n" not in text and text[:1] != "\n" and text[-1:] != "\n"
-            if len(own) > 1 and plain and sum(map(len, own)) == len(text):
-                whole[part] = [head + own[0], *("\0" + p for p in own[1:])]
-                pieces.update(dict.fromkeys(p for p in whole[part] if p not in self.index))
-            else:
-                pieces[part] = None
-        if pieces:
-            texts = [p[1:] if p[:1] == "\0" else " " + p for p in pieces]
+        column = pa.array(parts, pa.string())
+        plain = pc.match_substring_regex(column, _PLAIN)
+        # "ab.c" becomes "ab", "\\0.", "\\0c": a mark before every piece, of which the first two bytes go.
+        split = pc.split_pattern(pc.utf8_slice_codeunits(
+            pc.replace_substring_regex(column.filter(plain), _PIECE, "\x01\0\\1"), 2), "\x01")
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if "\0\n" not in self.index:
+            self._encode_any(["\0\n"])
+        self._encode_plain([p for p in pieces if p not in self.index])
+        others = column.filter(pc.invert(plain)).to_numpy(zero_copy_only=False).tolist()
+        self._encode_any([p for p in others if p not in self.index])
+        counts = split.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        if not (counts > 1).any():
+            return
+        known = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        flat = known[coded.indices.to_numpy()][np.repeat(counts > 1, counts)]
+        sizes = self.sizes[flat]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.places[flat] - ends + sizes, sizes) + np.arange(ends[-1])]
+        totals = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts[counts > 1])])])
+        whole = column.filter(plain).filter(pa.array(counts > 1)).to_numpy(zero_copy_only=False).tolist()
+        self._keep(whole, totals, ids)
+
+    def _encode_plain(self, pieces: list[str]) -> None:
+        """Encode letters and punctuation in one go, a line end between any two. Where neither these nor word
+        ends part the ids as expected, piece by piece."""
+        lines = "\n".join(["", *(p[1:] if p[:1] == "\0" else " " + p for p in pieces), ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+        if self.closing is None:
+            ends = np.flatnonzero(ids == ids[0])
+            sizes, own = np.diff(ends) - 1, ids[ids != ids[0]]
+        else:
+            sizes, own = np.diff(np.flatnonzero(np.isin(ids, self.closing)), prepend=-1), ids
+        if len(sizes) == len(pieces) and sizes.sum() == len(own):
+            self._keep(pieces, sizes, own)
+        else:
+            self._encode_any(pieces)
+
+    def _encode_any(self, parts: list[str]) -> None:
+        texts = [p[1:] if p[:1] == "\0" else " " + p for p in parts]
+        if texts:
             found = self.tokenizer.encode_batch([texts], is_pretokenized=True, add_special_tokens=False)[0]
             words = np.array(found.word_ids, np.int64)
-            self._keep(list(pieces), np.bincount(words, minlength=len(texts)), np.array(found.ids, np.uint32))
-        if whole:
-            flat = [self.index[p] for own in whole.values() for p in own]
-            sizes = self.sizes[flat]
-            ends = np.cumsum(sizes)
-            ids = self.ids[np.repeat(self.places[flat] - ends + sizes, sizes) + np.arange(ends[-1])]
-            counts = np.fromiter(map(len, whole.values()), np.int64, len(whole))
-            totals = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])])
-            self._keep(list(whole), totals, ids)
+            self._keep(parts, np.bincount(words, minlength=len(texts)), np.array(found.ids, np.uint32))
 
     def _keep(self, parts: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.characters += sum(map(len, parts))
         self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts)), strict=True))
         self.sizes = np.concatenate([self.sizes, sizes])
         self.places = np.concatenate([self.places, len(self.ids) + np.cumsum(sizes) - sizes])
         self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin (one more entry closes the
         last). Null counts as empty."""
-        parts: list[str] = []
-        first = [0]
-        for text in texts:
-            own = (_SAFE_CUT.split(text) if _UNSAFE.search(text) else text.split(" ")) if text else []
-            if own:
-                own[0] = "\0" + own[0]
-            parts += own
-            first.append(len(parts))
-        if len(self.index) > CACHED:
+        column = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        filled = pc.greater(pc.binary_length(column), 0)
+        marked = pc.if_else(filled, pc.binary_join_element_wise("\0", column, ""), None)
+        unsafe = pc.match_substring_regex(column, _UNSAFE).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(marked, " ")
+        if unsafe.any():
+            own = [_SAFE_CUT.split(t) if u and t else None for t, u in zip(marked.to_pylist(), unsafe, strict=True)]
+            cut = pc.if_else(pa.array(unsafe), pa.array(own, cut.type), cut)
+        first = np.concatenate([[0], np.cumsum(pc.fill_null(cut.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+        coded = cut.flatten().dictionary_encode()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.characters > CACHED:
             self._clear()
-        new = [p for p in dict.fromkeys(parts) if p not in self.index]
-        if new:
-            self._learn(new)
-        known = np.fromiter(map(self.index.__getitem__, parts), np.int64, len(parts))
+        new = [p for p in parts if p not in self.index]
+        for i in range(0, len(new), LEARNED):
+            self._learn([p for p in new[i : i + LEARNED] if p not in self.index])
+        known = np.fromiter(map(self.index.__getitem__, parts), np.int64, len(parts))[coded.indices.to_numpy()]
         sizes = self.sizes[known]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.places[known] - ends[:-1], sizes) + np.arange(ends[-1])]
