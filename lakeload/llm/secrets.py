@@ -101,20 +101,29 @@ def stretches(text: str) -> Iterator[list[tuple[str, int]]]:
             yield before + tokens
 
 
+_DATE = re.compile(r"(?a:\d{4}[-/.]\d\d?[-/.]\d\d?)")
+
+
 def _shape(token: str) -> str:
     short = re.sub(r"(.)\1+", r"\1", re.sub(r"[a-z]", "a", re.sub(r"[A-Z]", "A", re.sub(r"[0-9]", "0", token[:64]))))
     return short if len(short) <= 4 else f"{len(set(short))}~{min(len(short) // 4, 6)}"
 
 
-def features(tokens: list[str]) -> list[list[int]]:
-    """Hashed features of each token."""
+def file_look(text: str) -> str:
+    """What kind of file a whole text is: how much of it is code marks, and how long its lines are."""
+    marks = sum(map(text.count, "=:;{}()<>"))
+    return f"file{min(marks * 40 // (len(text) + 1), 6)},{min((len(text) // (text.count(chr(10)) + 1)).bit_length(), 9)}"
+
+
+def features(tokens: list[str], file: str = "") -> list[list[int]]:
+    """Hashed features of each token, from itself, its neighbours and its file's look."""
     words = [t.lower() if len(t) < 20 else "*" for t in tokens]
     look = f"code{sum(t in '=:;{}()<>' for t in tokens) * 5 // len(tokens)}"
     found = []
     for i, token in enumerate(tokens):
         digits, distinct = sum(map(str.isdigit, token)), len(set(token))
         own = [
-            "bias", look, "s" + _shape(token), f"n{min(len(token) // 4, 12)}", f"d{digits * 5 // len(token)}",
+            "bias", look, file, "s" + _shape(token), f"cut{token.count('-')},{min(token.count('/'), 3)}", f"date{bool(_DATE.match(token))}", f"n{min(len(token) // 4, 12)}", f"d{digits * 5 // len(token)}",
             f"v{distinct * 5 // len(token)}", f"hex{not token.strip('0123456789abcdef')}", f"at{'@' in token}",
             f"dots{min(token.count('.'), 3)}", f"mixed{_mixed(token)}", f"up{any(map(str.isupper, token))}", f"0{words[i]}",
         ]
@@ -129,6 +138,10 @@ def features(tokens: list[str]) -> list[list[int]]:
     return hashed.astype(np.int64).reshape(len(tokens), -1).tolist()
 
 
+# The tokens of a stretch, their tags and the look of the file.
+Example = tuple[list[str], list[int], str]
+
+
 class Tagger:
     """A linear-chain conditional random field over the three tags."""
 
@@ -146,16 +159,16 @@ class Tagger:
         steps[OUTSIDE, INSIDE] = -1e4
         return steps
 
-    def fit(self, examples: list[tuple[list[str], list[int]]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
+    def fit(self, examples: list[Example], rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
         """Raise the likelihood of the examples' tags by stochastic gradient steps with adaptive rates."""
-        rows = [np.array(features(tokens)) for tokens, _ in examples]
+        rows = [np.array(features(tokens, file)) for tokens, _, file in examples]
         emit_seen, step_seen = np.full(self.emit.shape, 1e-6), np.full((3, 3), 1e-6)
         order = list(range(len(examples)))
         shuffle = random.Random(5)
         for _ in range(rounds):
             shuffle.shuffle(order)
             for e in order:
-                tokens, tags = examples[e]
+                tokens, tags, _ = examples[e]
                 scores, steps = self._scores(tokens, rows[e]), self._steps()
                 size = len(tokens)
                 ahead, behind = np.zeros((size, 3)), np.zeros((size, 3))
@@ -177,9 +190,9 @@ class Tagger:
                 self.step -= rate * moved / np.sqrt(step_seen)
         return self
 
-    def tags(self, tokens: list[str]) -> list[int]:
+    def tags(self, tokens: list[str], file: str = "") -> list[int]:
         """The most likely tags, by the Viterbi algorithm."""
-        scores, steps = self._scores(tokens, np.array(features(tokens))), self._steps()
+        scores, steps = self._scores(tokens, np.array(features(tokens, file))), self._steps()
         best, came = scores[0], []
         for row in scores[1:]:
             options = best[:, None] + steps
@@ -192,9 +205,9 @@ class Tagger:
 
     def secrets(self, text: str) -> list[Span]:
         """The tagged secrets of a text."""
-        found = []
+        found, file = [], file_look(text)
         for stretch in stretches(text):
-            for (token, at), tag in zip(stretch, self.tags([t for t, _ in stretch]), strict=True):
+            for (token, at), tag in zip(stretch, self.tags([t for t, _ in stretch], file), strict=True):
                 if tag == BEGIN:
                     found.append(("tagged", at, at + len(token)))
                 elif tag == INSIDE:
@@ -202,8 +215,9 @@ class Tagger:
         return found
 
 
-def _example(text: str) -> Iterator[tuple[list[str], list[int]]]:
+def _example(text: str) -> Iterator[Example]:
     """Each stretch of a text with the tags that the exact patterns give it."""
+    file = file_look(text)
     known = [(value, end) for (_, _, end), value in exact_secrets(text)]
     for stretch in stretches(text):
         tags, within = [], -1
@@ -211,12 +225,24 @@ def _example(text: str) -> Iterator[tuple[list[str], list[int]]]:
             hit = next((v for v, end in known if at < end and at + len(token) > v), -1)
             tags.append(OUTSIDE if hit < 0 else INSIDE if hit == within else BEGIN)
             within = hit
-        yield [t for t, _ in stretch], tags
+        yield [t for t, _ in stretch], tags, file
+
 
+# Forms that mix letters and digits without being a credential; # stands for a digit, ? for a hex digit, $ for a
+# capital letter.
+HARMLESS = (
+    "user##@mail.example.com", "https://example.com/page#/item-###", "www.example.org/a#/b##.html", "2024-0#-1#T1#:0#:##Z",
+    "20##-1#-0# 1#:##:##", "2#/0#/20##", "????????-????-4???-a???-????????????", "version-#.##.#b", "v#.#.##", "IMG_####.jpg",
+    "scan##_final.pdf", "order-#####a", "ORD-####-?????", "$$-######", "No.$####", "chapter#.html", "##th-century", "model-x###",
+    "19#.16#.#.##", "+## ### #######", "###-#-####-###-#", "$$## ####", "#x## cm", "row##", "$#-$##",
+)
+# Where a text offers no place for an example, one of these does.
+CARRIERS = ("please send it to the office before noon today", "we changed the old one last week and it works again")
 
-# Forms that mix letters and digits without being a credential.
-HARMLESS = ("user{}@mail.example.com", "https://example.com/page{}", "2024-01-{}T10:00:00Z", "version-{}.2b", "IMG_{}.jpg",
-            "order-{}a", "chapter{}.html", "{}th-century", "model-x{}")
+
+def _filled(form: str, draw: random.Random) -> str:
+    kinds = {"#": string.digits, "?": "0123456789abcdef", "$": string.ascii_uppercase}
+    return re.sub("[#?$]", lambda m: draw.choice(kinds[m[0]]), form)
 
 
 def _value(draw: random.Random, words: list[str]) -> str:
@@ -236,44 +262,51 @@ def _value(draw: random.Random, words: list[str]) -> str:
     return "".join(draw.choices(string.ascii_letters, k=draw.randint(3, 7))) + str(draw.randint(1, 9999))
 
 
-def varied(examples: list[tuple[list[str], list[int]]], seed: int = 3) -> list[tuple[list[str], list[int]]]:
-    """The examples, and copies with made-up values: secrets of other forms after other hints, and, in the place
-    of secrets, harmless tokens without a hint and plain words after one."""
+def varied(examples: list[Example], seed: int = 3) -> list[Example]:
+    """The examples, and copies with made-up values, cut into tokens as texts are: secrets of other forms after other
+    hints or within an address, and, in the place of secrets, harmless forms without a hint and plain words after one."""
     draw, more = random.Random(seed), []
-    for tokens, tags in examples:
+    cut = _TOKEN.findall
+    carriers = [(c.split(), [OUTSIDE] * len(c.split()), "") for c in CARRIERS * 100]
+    known = [e for e in examples if BEGIN in e[1]]
+    for tokens, tags, file in known or examples + carriers:
         begins = [i for i, t in enumerate(tags) if t == BEGIN]
-        if not begins:
-            continue
-        i = draw.choice(begins)
+        i = draw.choice(begins or range(len(tokens)))
         words = [t for t, g in zip(tokens[:i], tags, strict=False) if g == OUTSIDE and t.isalpha()][:-1]
         after = [t for t, g in zip(tokens[i + 1 :], tags[i + 1 :], strict=True) if g == OUTSIDE and t.isalpha()]
         common = [w.lower() for w in words + after if w.isascii()]
         announced = lambda: [draw.choice(HINTS), *draw.choice(([], ["is"], [":"], ["="], ["=", '"']))]
-        hint = announced()
-        more.append((words + hint + [_value(draw, common)] + after, [0] * (len(words) + len(hint)) + [BEGIN] + [0] * len(after)))
-        for plain in (words + [draw.choice(HARMLESS).format(draw.randint(10, 99999))] + after,
-                      words + announced()[:2] + [draw.choice(common or ["required"])] + after):
-            more.append((plain, [0] * len(plain)))
-    return examples + more
+        address = lambda: cut(f"{draw.choice(('postgres', 'mysql', 'redis', 'https', 'amqp'))}://{draw.choice(common or ['app'])}:")
+        inside = draw.random() < 0.25
+        hint = address() if inside else announced()
+        secret = cut(_value(draw, common) + (f"@db{draw.randint(1, 9)}.example.com/shop" if inside else ""))
+        more.append((words + hint + secret + after,
+                     [OUTSIDE] * (len(words) + len(hint)) + [BEGIN] + [INSIDE] * (len(secret) - 1) + [OUTSIDE] * len(after), file))
+        plain = [words + cut(_filled(draw.choice(HARMLESS), draw)) + after for _ in range(2)]
+        for own in (*plain, words + announced()[:2] + [draw.choice(common or ["required"])] + after):
+            more.append((own, [OUTSIDE] * len(own), file))
+    # Where the patterns find nothing, texts with secrets of other forms must not count as harmless.
+    return examples + more if known else more
 
 
 def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Tagger:
     """Learn from at most ``rows`` surroundings with known secrets and as many without, chosen by hash from
-    all documents. Without any known secret the tagger finds nothing."""
+    all documents, and from made-up ones, also where the patterns find nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x for t in batch.column(0).to_pylist() if t for x in _example(t)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[0] for x in found], pa.list_(pa.string())), pa.array([x[1] for x in found], pa.list_(pa.int32())),
-            ], ["tokens", "tags"])
+                pa.array([x[2] for x in found], pa.string()),
+            ], ["tokens", "tags", "file"])
 
-    seen = docs.select(text).mapInArrow(run, "tokens array<string>, tags array<int>").where(F.size("tokens") <= 200)
+    seen = docs.select(text).mapInArrow(run, "tokens array<string>, tags array<int>, file string").where(F.size("tokens") <= 200)
     ranked = staged(seen.withColumns({"secret": F.array_contains("tags", BEGIN), "draw": F.xxhash64("tokens")}), "examples")
     chosen = [r for secret in (True, False) for r in
-              ranked.where(F.col("secret") == secret).orderBy("draw", "tokens").limit(rows).collect()]
-    examples = [(r["tokens"], r["tags"]) for r in sorted(chosen, key=lambda r: (r["draw"], r["tokens"]))]
-    return Tagger().fit(varied(examples)) if any(BEGIN in t for _, t in examples) else Tagger()
+              ranked.where(F.col("secret") == secret).orderBy("draw", "tokens", "file").limit(rows).collect()]
+    examples = [(r["tokens"], r["tags"], r["file"]) for r in sorted(chosen, key=lambda r: (r["draw"], r["tokens"], r["file"]))]
+    return Tagger().fit(varied(examples))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", tagger: Tagger | None = None, name: str = "spans") -> DataFrame:
