@@ -35,9 +35,9 @@ FOUND = "array<struct<first:int,last:int>>"
 class Windows:
     """The windows of a set of items, found by hash and confirmed by their words."""
 
-    def __init__(self, items: list[tuple[str, str]], words: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str]], words: int = WINDOW_WORDS):
         """``items``: pairs of id and text."""
-        self.items: dict[tuple[int, bytes], set[str]] = {}
+        self.items: dict[tuple[int, bytes], set[str | None]] = {}
         for item_id, text in items:
             found = WORD.findall((text or "").encode().lower())
             length = min(words, len(found))
@@ -96,7 +96,7 @@ def _scanner(shared, text_at: int, names: list[str]):
                 counts[a:b], hits = windows.scan(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
                 for row, first, last, ids in hits:
                     spans[a + row].append((first, last))
-                    items[a + row] |= ids
+                    items[a + row] |= ids - {None}
             found = [[{"first": f, "last": e} for f, e in _united(s)] if s else [] for s in spans]
             columns = [batch.column(i) for i in range(len(names) - 3)] + [
                 pa.array(counts),
@@ -116,7 +116,7 @@ def find_passages(
     last not, that windows of any item cover) and ``hit_items`` (the items' ids as text, sorted).
 
     A null or empty text has no words and no hits, as have items without words. Repeated documents
-    are each reported, and equal items all count. Columns of ``docs`` with the three names are
+    are each reported, and equal items all count. The words of items without an id are hit, too. Columns of ``docs`` with the three names are
     replaced. Windows never run across documents."""
     names = ("n_words", "hit_words", "hit_items")
     docs = docs.drop(*names).withColumns({
@@ -125,9 +125,9 @@ def find_passages(
         "hit_items": F.array().cast("array<string>"),
     })
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
-    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where(
-        F.col("id").isNotNull() & F.col("text").isNotNull())
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text") + F.octet_length("id")), F.lit(0))).first()[0]
+    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
+    size = F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0))
+    total = items.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     blocks = max(1, -(-total // broadcast_bytes))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
@@ -143,7 +143,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFra
     """The documents of ``docs``, with their columns as they are, that hold no passage of ``items``."""
     own = [c for c in docs.columns if c not in ("n_words", "hit_words", "hit_items")]
     found = find_passages(docs.select(*own), items, **options)
-    return found.where(F.size("hit_items") == 0).select(*own)
+    return found.where(F.size("hit_words") == 0).select(*own)
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
