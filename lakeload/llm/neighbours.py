@@ -246,18 +246,37 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: i
 
     Vectors with a cosine of ``threshold`` or more are linked; ``component_id`` is the smallest ``vec_id``
     reachable by links. Vectors that are null, empty or zero, or have null or non-finite components, link
-    with nothing, as do those of another length than most. Repeated rows are linked with each other."""
+    with nothing. Vectors of different lengths are not linked: each length is searched by itself. Repeated rows
+    are linked with each other."""
     units = staged(vectors.select("vec_id", "embedding").mapInArrow(_unit, "vec_id long, unit binary"), "units")
-    length = units.where("unit is not null").groupBy(F.length("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = length["n"] if length else 0
-    keyed = units.withColumn("node", F.when(F.length("unit") == size, F.xxhash64("unit")))
+    keyed = units.withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
     nodes = staged(keyed.where("node is not null").groupBy("node").agg(
         F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies")), "vectors")
-    total = nodes.count()
+    labels, counts = keyed.select("node", F.col("node").alias("component")).limit(0), nodes.select("node", "copies").limit(0)
+    # Models give few lengths. A vector alone in its length has no others to be compared with.
+    for length, total in nodes.groupBy(F.length("unit")).count().where("count > 1").collect():
+        grouped, linked = _search(nodes.where(F.length("unit") == length), length // 8, total, threshold, rounds, recall)
+        labels, counts = labels.unionByName(grouped.select("node", "component")), counts.union(linked.select("node", "links"))
+    labels, counts = labels.withColumnRenamed("node", "id"), counts.toDF("c", "links")
+    grouped = keyed.select("vec_id", "node").join(labels, F.col("node") == F.col("id"), "left").select(
+        "vec_id", "node", F.coalesce("component", "node").alias("group"))
+    lowest = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("vec_id").alias("low"))
+    result = grouped.join(lowest, F.col("group") == F.col("of"), "left").join(
+        nodes.select(F.col("node").alias("n"), "copies"), F.col("node") == F.col("n"), "left").join(
+        counts, F.col("node") == F.col("c"), "left")
+    return result.select(
+        "vec_id", (F.coalesce("links", "copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("low", "vec_id").alias("component_id"), F.coalesce("low", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"))
+
+
+def _search(
+    nodes: DataFrame, size: int, total: int, threshold: float, rounds: int, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """The ``total`` nodes, all of ``size`` components, with their ``component``, and ``node, links``."""
     reach, seed, links, inner = REACH, 1, None, None
     grouped = searching = nodes.withColumn("component", F.col("node"))
     while True:
-        lists = staged(_first_lists(searching, size // 8, seed, reach, NEIGHBOURS), "neighbours")
+        lists = staged(_first_lists(searching, size, seed, reach, NEIGHBOURS), "neighbours")
         for _ in range(rounds):
             lists = _refined(lists, inner, searching, NEIGHBOURS)
         found = lists.where(F.col("cosine") >= threshold - 1e-4).select(
@@ -282,16 +301,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, rounds: i
             counts = staged(_link_counts(grouped, threshold), "links")
             break
         reach, searching = reach * 4, grouped
-    labels = grouped.select(F.col("node").alias("id"), "component")
-    grouped = keyed.select("vec_id", "node").join(labels, F.col("node") == F.col("id"), "left").select(
-        "vec_id", "node", F.coalesce("component", "node").alias("group"))
-    lowest = grouped.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("vec_id").alias("low"))
-    result = grouped.join(lowest, F.col("group") == F.col("of"), "left").join(
-        nodes.select(F.col("node").alias("n"), "copies"), F.col("node") == F.col("n"), "left").join(
-        counts.withColumnRenamed("node", "c"), F.col("node") == F.col("c"), "left")
-    return result.select(
-        "vec_id", (F.coalesce("links", "copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("low", "vec_id").alias("component_id"), F.coalesce("low", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"))
+    return grouped, counts
 
 
 def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:

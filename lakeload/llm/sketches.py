@@ -133,10 +133,10 @@ def _sketcher(words: int, width: int):
                 for i in range(width):
                     keys = mix(keys * np.uint64(65537) + bands[:, :, i])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array(np.diff(first)),
+                    batch["doc_id"].slice(a, b - a), batch["text_hash"].slice(a, b - a), pa.array(np.diff(first)),
                     pa.array(_nodes(hashes, first), mask=np.diff(first) == 0), _binary(registers),
                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "node", "registers", "bands"])
+                ], ["doc_id", "text_hash", "n_shingles", "node", "registers", "bands"])
 
     return run
 
@@ -174,9 +174,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least ``percent`` hundredths of their union. ``component_id`` is the smallest ``doc_id`` reachable by
     links, and one document of each component is ``kept``. Texts without words link with nothing.
     Rows that repeat a ``doc_id`` are nodes of their own and are reported each."""
+    joined = _with_groups(docs, words, percent)
+    lowest = joined.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("low"))
+    result = joined.join(lowest, F.col("group") == F.col("of"), "left")
+    return result.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"),
+                         F.coalesce(F.coalesce("low", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def _with_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, group`` for every document: linked documents have the same ``group``, and
+    texts without words have none."""
     width = band_width(percent)
-    schema = "doc_id long, n_shingles long, node long, registers binary, bands array<long>"
-    docs = docs.select("doc_id", "text")
+    schema = "doc_id long, text_hash long, n_shingles long, node long, registers binary, bands array<long>"
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketched = staged(docs.mapInArrow(_sketcher(words, width), schema), "sketches")
     nodes = sketched.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
@@ -197,12 +207,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = _joining(docs, nodes, _unconnected(member.where("members > 3"), labels), words, percent)
     if not rest.isEmpty():
         labels = components(links.unionByName(rest))
-    joined = sketched.select("doc_id", "n_shingles", "node").join(labels, F.col("node") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
-    lowest = joined.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("low"))
-    result = joined.join(lowest, F.col("group") == F.col("of"), "left")
-    return result.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"),
-                         F.coalesce(F.coalesce("low", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return sketched.join(labels, F.col("node") == F.col("id"), "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group"))
 
 
 def _unconnected(member: DataFrame, labels: DataFrame) -> DataFrame:
@@ -338,8 +344,14 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, likely: DataFrame, words: int,
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays, with
-    its columns as they are; of rows that repeat this id, one stays."""
-    kept = near_duplicates(docs, words, percent).where("kept").select("doc_id").distinct()
-    known = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    """``docs`` without near duplicates: of each component the document with the smallest id stays, with its
+    columns as they are. Documents that share an id but not a text are judged each on its own; of rows that repeat
+    both, one stays. Texts without words and rows without an id stay."""
+    grouped = _with_groups(docs.where(F.col("doc_id").isNotNull()), words, percent)
+    key = F.struct("doc_id", "text_hash").alias("key")
+    first = grouped.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(key).alias("key")).select("key.*")
+    kept = first.unionByName(grouped.where(F.col("group").isNull()).select("doc_id", "text_hash")).distinct()
+    # As one column, the documents' own columns cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    known = rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return known.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
