@@ -4,6 +4,7 @@ replay of every daily run, the load-mode decision and the whole-layer load."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from lakeload.jobs.common import (
     since_for,
     source_frames,
 )
-from lakeload.operators.merge import upsert
-from lakeload.operators.relational import latest_per_key
+from lakeload.operators.merge import upsert, upsert_source_columns
+from lakeload.operators.relational import latest_per_key, stamp_audit
 from lakeload.plans.bronze import BRONZE, SPECS, load_bronze, load_mode, load_report, load_table
 from lakeload.sources.storage import Warehouse
 
@@ -93,7 +94,7 @@ def _orders_upsert(spark: SparkSession, source_dir: str, day, own_columns_only:
     batch = {"orders": day_extract(order_changes(spark, source_dir), day)}
     run_at = run_time(day)
     mode = load_mode(spec, warehouse, run_at)
-    columns = spec.own_columns if own_columns_only else None
+    columns = src["orders"].columns if own_columns_only else None
     load_table(warehouse, spec, batch, run_at, since=since_for(day), columns=columns, mode=mode)
     return warehouse.read(BRONZE, "orders")
 
@@ -193,6 +194,25 @@ def bronze_orders_daily_replay(spark: SparkSession, source_dir: str) -> DataFram
     return warehouse.read(BRONZE, "orders")
 
 
+def replay_changing_source(warehouse: Warehouse, orders: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+    """Bronze orders after a first load of ``orders`` and all daily runs over ``feeds``, while the source gains and
+    loses columns. Each of ``feeds`` holds the changes captured while the source had one set of columns, oldest first.
+
+    Within such a span the last write of an order sets all columns that the source then had, so one merge a span gives
+    the rows of one merge a day."""
+    money = lambda df: df.withColumn("total_amount", F.col("total_amount").cast("double")) if "total_amount" in df.columns else df
+    bronze = warehouse.write(stamp_audit(money(orders), FIRST_LOAD), BRONZE, "orders", FIRST_LOAD)
+    for changes in feeds:
+        last_day = changes.agg(F.max("captured_at")).first()[0]
+        if last_day is None:
+            continue
+        last = latest_per_key(daily_order_batches(changes), "order_id", ["run_day"])
+        ingested = F.timestamp_add("MINUTE", F.lit(30), F.col("run_day").cast("timestamp_ntz"))
+        rows = money(stamp_audit(last, ingested)).drop("captured_at", "run_day")
+        bronze = warehouse.write(upsert_source_columns(bronze, rows, "order_id"), BRONZE, "orders", run_time(day_start(last_day)))
+    return bronze
+
+
 def bronze_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that differ between bronze after all daily runs and the source's latest state:
     'missing' (only in the source), 'extra' (only in bronze) or 'different' (a value differs)."""

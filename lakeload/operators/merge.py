@@ -75,6 +75,15 @@ def upsert(
     return untouched.unionByName(joined.select(*exprs))
 
 
+def upsert_source_columns(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Merge ``changes`` into ``target`` by ``key``, writing the columns that ``changes`` has, whatever they are.
+
+    A column new to the target is added to it, NULL in rows not merged now. A column that ``changes`` lacks stays:
+    merged rows keep their values, inserted rows get NULL."""
+    added = [F.lit(None).cast(kind).alias(name) for name, kind in changes.dtypes if name not in target.columns]
+    return upsert(target.select("*", *added), changes, key, columns=changes.columns)
+
+
 def update_where(
     df: DataFrame,
     key: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import concurrent.futures as _cf
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,15 +84,13 @@ class TableSpec:
 
     ``watermark`` is the column the incremental filter uses; ``None`` means "always reload whole".
     ``build(sources, extra=())`` makes the extract without audit columns; ``extra`` source columns
-    pass through after the extract's own. ``own_columns`` are the source table's own columns (what a merge restricted to the source
-    table's columns writes).
+    pass through after the extract's own.
     """
 
     name: str
     key: str
     watermark: str | None
     build: Callable[..., DataFrame]
-    own_columns: tuple[str, ...] = field(default=())
 
     def extract(self, sources: Sources, ingested_at) -> DataFrame:
         return stamp_audit(self.build(sources), ingested_at)
@@ -108,22 +106,15 @@ class TableSpec:
 SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (
-        TableSpec("users", "user_id", "updated_at", _users,
-                  ("user_id", "email", "password_hash", "phone_number", "created_at", "updated_at")),
-        TableSpec("user_addresses", "address_id", "updated_at", _user_addresses,
-                  ("address_id", "user_id", "province", "city", "postal_code", "full_address")),
-        TableSpec("brands", "brand_id", None, _brands, ("brand_id", "brand_name", "country_of_origin")),
-        TableSpec("categories", "category_id", None, _categories, ("category_id", "category_name")),
-        TableSpec("products", "product_id", None, _products,
-                  ("product_id", "category_id", "brand_id", "product_name", "base_price", "weight_grams", "updated_at")),
-        TableSpec("orders", "order_id", "updated_at", _orders,
-                  ("order_id", "user_id", "address_id", "order_date", "total_amount", "order_status", "updated_at")),
-        TableSpec("order_items", "item_id", "updated_at", _order_items,
-                  ("item_id", "order_id", "product_id", "quantity", "unit_price_at_purchase")),
-        TableSpec("payments", "payment_id", "updated_at", _payments,
-                  ("payment_id", "order_id", "payment_method", "payment_status", "payment_date")),
-        TableSpec("shipping", "shipping_id", "updated_at", _shipping,
-                  ("shipping_id", "order_id", "courier_name", "tracking_number", "shipping_cost", "shipping_status")),
+        TableSpec("users", "user_id", "updated_at", _users),
+        TableSpec("user_addresses", "address_id", "updated_at", _user_addresses),
+        TableSpec("brands", "brand_id", None, _brands),
+        TableSpec("categories", "category_id", None, _categories),
+        TableSpec("products", "product_id", None, _products),
+        TableSpec("orders", "order_id", "updated_at", _orders),
+        TableSpec("order_items", "item_id", "updated_at", _order_items),
+        TableSpec("payments", "payment_id", "updated_at", _payments),
+        TableSpec("shipping", "shipping_id", "updated_at", _shipping),
     )
 }
 

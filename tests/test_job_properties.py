@@ -180,5 +180,4 @@ def test_change_lag_profile_counts_and_quantiles(spark):
     for day, (n, no_time, before, median) in want.items():
         row = got[day]
         assert (row.changes, row.without_update_time, row.before_cutoff) == (n, no_time, before)
-        if median is not None:
-            assert row.lag_p50_hours is not None
+        assert row.lag_p50_hours == (None if median is None else pytest.approx(median, abs=0.01))

@@ -12,7 +12,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 JOB_MODULES = [
     importlib.import_module(f"lakeload.jobs.{m}")
-    for m in ("bronze", "daily", "faults", "feed", "identity", "keys", "models", "orders", "quality", "reports", "silver", "sketches", "streams")
+    for m in ("bronze", "daily", "faults", "feed", "identity", "keys", "mart", "models", "orders", "quality", "reports", "revenue", "silver", "sketches", "streams")
 ]
 SQL = reference_sql()
 
