@@ -41,7 +41,8 @@ def erase_users(warehouse: Warehouse, users: DataFrame, run_at) -> list[str]:
     left = []
     for table, columns in PERSONAL_COLUMNS.items():
         current = warehouse.read(BRONZE, table)
-        if _holds_values(current, users, columns):
+        # Rows merged in since may only hide values that the last whole version still holds.
+        if _holds_values(current, users, columns) or warehouse.rows_since_whole(BRONZE, table)[2]:
             warehouse.write(_blanked(current, users, columns), BRONZE, table, run_at)
             # No change time moved: later history runs have nothing to compare.
             warehouse.append(current.limit(0), BRONZE, changes_table(table), run_at)
