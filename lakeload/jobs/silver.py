@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from lakeload.config import SOURCE_SYSTEM
 from lakeload.functions.time import ts
 from lakeload.jobs.bronze import CATCH_UP_RUN, CATCH_UP_SINCE, FIRST_LOAD, daily_order_batches, replay_orders
-from lakeload.jobs.common import current_orders, order_changes, source_frames
+from lakeload.jobs.common import order_changes, order_times, source_frames
 from lakeload.jobs.orders import complete_pending
 from lakeload.operators.history import (
     advance_many, as_of, current_versions, integrity_problems, merge_late, transitions, value_by_day,
 )
-from lakeload.plans.bronze import BRONZE, SPECS, load_table
+from lakeload.plans.bronze import BRONZE, SPECS, load_table, stage_order_times
 from lakeload.plans.silver import FACTS, SILVER, clean_orders, open_table, read_history, snapshot_fact, write_history
 from lakeload.sources.storage import Warehouse
 
@@ -57,8 +57,10 @@ def _two_runs(spark: SparkSession, source_dir: str, fact: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, f"{fact}-history")
     load_table(warehouse, bronze_spec, src, FIRST_LOAD, mode="refresh")
     snapshot_fact(warehouse, fact, FIRST_LOAD)
-    later = dict(src, orders=current_orders(src["orders"], order_changes(spark, source_dir)))
+    times = order_times(src["orders"], order_changes(spark, source_dir))
+    later = dict(src, orders=stage_order_times(warehouse, times, CATCH_UP_RUN, CATCH_UP_SINCE, [bronze_spec.name]))
     load_table(warehouse, bronze_spec, later, CATCH_UP_RUN, since=CATCH_UP_SINCE)
+    warehouse.unstage("order_times", CATCH_UP_RUN)
     return snapshot_fact(warehouse, fact, CATCH_UP_RUN)
 
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.operators import relational
+from lakeload.plans.bronze import SPECS, load_table, stage_order_times
+from lakeload.plans.silver import count_history, open_table, snapshot_fact
 from lakeload.sources.storage import Warehouse, changes_table
 from tests.test_plans import plan_text
 
@@ -36,3 +38,21 @@ def test_a_small_merge_leaves_the_stored_table_alone(spark, stored):
     other.merge(part(0, "d"), "bronze", "things", DAYS[3], "id", 0)
     assert len(other.versions("bronze", "things")) == 2  # the parts have grown to half the table
     assert values(other.read("bronze", "things")) == {"old": 60, "b": 10, "c": 20, "d": 20} and other.count("bronze", "things") == 110
+
+
+def test_a_later_history_run_writes_only_versions_that_begin_or_end(spark):
+    """Made-up order lines, two of 50 of which follow an order that changed."""
+    at, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 4, 1)
+    items = spark.range(50).selectExpr("id AS item_id", "concat('o', id) AS order_id", "1L AS product_id", "1 AS quantity", "2.0 AS unit_price_at_purchase")
+    orders = lambda changed: items.select("order_id", F.when(F.col("item_id") < changed, F.lit(later)).otherwise(F.lit(at)).cast("timestamp_ntz").alias("updated_at"))
+    warehouse, spec = Warehouse.fresh(spark, "line-history"), SPECS["order_items"]
+    load_table(warehouse, spec, {"order_items": items, "orders": orders(0)}, DAYS[0])
+    snapshot_fact(warehouse, "fact_order_items", DAYS[0])
+    times = stage_order_times(warehouse, orders(2), DAYS[1], DAYS[0], ["order_items"])
+    assert times.count() == 2
+    load_table(warehouse, spec, {"order_items": items, "orders": times}, DAYS[1], since=DAYS[0])
+    history = snapshot_fact(warehouse, "fact_order_items", DAYS[1])
+    assert history.count() == count_history(warehouse, "fact_order_items") == 52
+    assert {r["item_id"] for r in history.where("valid_to IS NOT NULL").collect()} == {"0", "1"}
+    written = warehouse.read_parts("silver", changes_table(open_table("fact_order_items")))
+    assert written.count() == 2 and len(warehouse.versions("silver", open_table("fact_order_items"))) == 1
