@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.config import FIRST_RUN_AT
 from lakeload.operators.quality import count_rows, split_valid
-from lakeload.operators.relational import collect_children, duplicate_keys, orphan_rows, price_lines
+from lakeload.operators.relational import collect_children, count_keys, duplicate_keys, orphan_rows, price_lines
 from lakeload.schemas import FOREIGN_KEYS, TEXT_WIDTHS, primary_key
 from lakeload.sources.storage import Warehouse
 from lakeload.sources.tables import SOURCE_FILE_NAMES, SourceTables
@@ -68,7 +68,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(null_key, F.lit(None)).otherwise(F.col("captured_at")).alias("captured_at"),
         null_key.alias("__null"),
     )
-    counted = keyed.groupBy("key_value", "captured_at", "__null").agg(F.count(F.lit(1)).alias("occurrences"))
+    counted = count_keys(keyed, ["key_value", "captured_at", "__null"])
     frames.append(
         counted.where((F.col("occurrences") > 1) | F.col("__null")).select(
             F.lit("order_changes").alias("table_name"), "key_value", "captured_at", "occurrences"

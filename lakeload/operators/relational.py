@@ -96,17 +96,30 @@ def collect_children(df: DataFrame, parent_key: str, child_key: str, alias: str
     )
 
 
-def duplicate_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keys occurring in more than one row, and NULL keys, with ``occurrences``.
+# Rows whose keys one task counts: about 200 MB of hash table, whatever the size of the input.
+KEYS_PER_TASK = 1_000_000
 
-    Aggregated with a map-side partial count, so a very frequent key does not overload one task.
-    """
+
+def count_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """How many rows hold each key, as ``occurrences``.
+
+    Nearly every key of a source table is its own, so counting holds them all in memory. A large table is therefore
+    dealt over as many tasks as its rows need; a very frequent key is one entry of its task's table."""
+    keys = [key] if isinstance(key, str) else list(key)
+    keyed = df.select(*keys)
+    tasks = -(-keyed.count() // KEYS_PER_TASK)
+    if tasks > 1:
+        keyed = keyed.repartition(tasks, *keys)
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def duplicate_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Keys occurring in more than one row, and NULL keys, with ``occurrences``."""
     keys = [key] if isinstance(key, str) else list(key)
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
     any_null = None
     for k in keys:
         any_null = F.col(k).isNull() if any_null is None else (any_null | F.col(k).isNull())
-    return counted.where((F.col("occurrences") > 1) | any_null)
+    return count_keys(df, keys).where((F.col("occurrences") > 1) | any_null)
 
 
 def first_n(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:

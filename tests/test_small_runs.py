@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.operators import relational
+from lakeload.operators.history import advance_many, snapshot_init
+from lakeload.operators.quality import repeated_keys, split_valid
 from lakeload.plans.bronze import SPECS, load_table, stage_order_times
 from lakeload.plans.silver import count_history, open_table, snapshot_fact
 from lakeload.sources.storage import Warehouse, changes_table
@@ -56,3 +58,11 @@ def test_a_later_history_run_writes_only_versions_that_begin_or_end(spark):
     assert {r["item_id"] for r in history.where("valid_to IS NOT NULL").collect()} == {"0", "1"}
     written = warehouse.read_parts("silver", changes_table(open_table("fact_order_items")))
     assert written.count() == 2 and len(warehouse.versions("silver", open_table("fact_order_items"))) == 1
+
+
+def test_key_counts_are_dealt_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "KEYS_PER_TASK", 10)
+    df = spark.range(95).selectExpr("nullif(id % 90, 7) AS k")
+    counted = relational.count_keys(df, "k")
+    assert "hashpartitioning(k#" in plan_text(counted) and ", 10), REPARTITION_BY_NUM" in plan_text(counted)
+    assert {(r["k"], r["occurrences"]) for r in relational.duplicate_keys(df, "k").collect()} == {(0, 2), (1, 2), (2, 2), (3, 2), (4, 2), (None, 1)}
