@@ -108,14 +108,16 @@ def advance_many(
     """
     data_cols = [c for c in events.columns if c not in sequence]
     cols = [*data_cols, *HISTORY_COLUMNS]
+    # The version id follows from key and time and is wide: it is worked out after the shuffle.
+    sent = [c for c in cols if c != "scd_id"]
     ev = _open_version(events, key, updated_at).select(
-        *cols, F.struct(*[F.col(c) for c in sequence]).alias("__seq"), F.lit(False).alias("__existing")
+        *sent, F.struct(*[F.col(c) for c in sequence]).alias("__seq"), F.lit(False).alias("__existing")
     )
     closed = None
     if history is not None:
         closed = history.where(F.col("valid_to").isNotNull()).select(*cols)
         opened = history.where(F.col("valid_to").isNull()).select(
-            *cols, F.lit(None).cast(ev.schema["__seq"].dataType).alias("__seq"), F.lit(True).alias("__existing")
+            *sent, F.lit(None).cast(ev.schema["__seq"].dataType).alias("__seq"), F.lit(True).alias("__existing")
         )
         ev = opened.unionByName(ev)
 
@@ -134,7 +136,7 @@ def advance_many(
         F.col("__first")
         | (F.col("__first_t").isNotNull() & F.col("__t").isNotNull() & (F.col("__t") > F.col("__prior_max")))
     )
-    chained = accepted.withColumn("valid_to", F.lead("__t").over(w)).select(*cols)
+    chained = accepted.withColumns({"valid_to": F.lead("__t").over(w), "scd_id": scd_id(key, "version_updated_at")}).select(*cols)
     return chained if closed is None else closed.unionByName(chained)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeload.config import LABEL_WIDTH
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.operators.history import snapshot_advance, snapshot_init
+from lakeload.operators.relational import rows_with_keys, rows_without_keys
 from lakeload.plans.bronze import SPECS, changed_rows, changes_table
 from lakeload.sources.storage import BROADCAST_KEYS, Warehouse, run_stamp
 
@@ -201,19 +202,24 @@ def close_deleted(warehouse: Warehouse, fact: str, source: DataFrame, run_at) ->
     key = SPECS[spec.bronze_table].key
     keys = source.select(F.col(key).cast("string").alias("__key")).where("__key IS NOT NULL")
 
-    def gone(df: DataFrame, how: str = "left_anti") -> DataFrame:
-        return df.join(keys, F.col(key).cast("string") == F.col("__key"), how)
+    def gone(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """The keys that the source lacks, compared as keys alone: whole rows need not meet the source."""
+        missing = df.select(key).join(keys, F.col(key).cast("string") == F.col("__key"), "left_anti")
+        staged = warehouse.stage(missing, name, run_at)
+        count = staged.count()
+        return F.broadcast(staged) if count <= BROADCAST_KEYS else staged, count
 
     bronze = warehouse.read("bronze", spec.bronze_table)
-    if not gone(bronze).isEmpty():
-        warehouse.write(gone(bronze, "left_semi"), "bronze", spec.bronze_table, run_at)
+    deleted, count = gone(bronze, f"{fact}_deleted")
+    if count:
+        warehouse.write(rows_without_keys(bronze, deleted, [key]), "bronze", spec.bronze_table, run_at)
         # No row was changed, so the next history run has nothing to compare.
         warehouse.append(bronze.limit(0), "bronze", changes_table(spec.bronze_table), run_at)
     opened = warehouse.read(SILVER, open_table(fact))
-    ended = warehouse.stage(gone(opened).withColumn("valid_to", F.lit(run_at).cast("timestamp_ntz")), f"{fact}_ended", run_at)
-    closed = ended.count()
+    deleted, closed = gone(opened, f"{fact}_deleted")
     if closed:
+        ended = rows_with_keys(opened, deleted, [key]).withColumn("valid_to", F.lit(run_at).cast("timestamp_ntz"))
         warehouse.append(ended, SILVER, closed_table(fact), run_at)
-        warehouse.write(gone(opened, "left_semi"), SILVER, open_table(fact), run_at)
-    warehouse.unstage(f"{fact}_ended", run_at)
+        warehouse.write(rows_without_keys(opened, deleted, [key]), SILVER, open_table(fact), run_at)
+    warehouse.unstage(f"{fact}_deleted", run_at)
     return closed

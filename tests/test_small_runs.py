@@ -66,3 +66,13 @@ def test_key_counts_are_dealt_by_the_number_of_rows(spark, monkeypatch):
     counted = relational.count_keys(df, "k")
     assert "hashpartitioning(k#" in plan_text(counted) and ", 10), REPARTITION_BY_NUM" in plan_text(counted)
     assert {(r["k"], r["occurrences"]) for r in relational.duplicate_keys(df, "k").collect()} == {(0, 2), (1, 2), (2, 2), (3, 2), (4, 2), (None, 1)}
+
+
+def test_history_of_many_runs_shuffles_no_version_ids(spark):
+    events = spark.range(9).selectExpr("id % 3 AS k", "TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(int(id)) AS updated_at", "id AS run")
+    history = advance_many(None, events, "k", ["run"])
+    exchanges = [part.split("\n")[1] for part in plan_text(history).split(") Exchange\n")[1:]]
+    assert exchanges and not any("scd_id" in line for line in exchanges)
+    again = snapshot_init(history.select("k", "updated_at"), "k")
+    ids = lambda df: sorted(r["scd_id"] for r in df.collect())
+    assert ids(history) == ids(again) and len(set(ids(history))) == 9
