@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.text import sentence_case, to_text
 from lakeload.config import FIRST_RUN_AT
-from lakeload.operators.quality import count_rows, split_valid
+from lakeload.operators.quality import count_rows, repeated_keys, split_valid
 from lakeload.operators.relational import collect_children, count_keys, duplicate_keys, orphan_rows, price_lines
 from lakeload.schemas import FOREIGN_KEYS, TEXT_WIDTHS, primary_key
 from lakeload.sources.storage import Warehouse
@@ -94,9 +94,13 @@ def validate_sources(warehouse: Warehouse, src: SourceTables, run_at) -> DataFra
 
     def one(table: str) -> DataFrame:
         key = primary_key(table)
-        passing, failing = split_valid(src.read(table), key, TEXT_WIDTHS.get(table, {}))
+        rows = src.read(table)
+        # Written first, the few repeated keys are known to be few: the rows meet them without being shuffled.
+        repeated = warehouse.stage(repeated_keys(rows, key), f"{table}_repeated", run_at)
+        passing, failing = split_valid(rows, key, TEXT_WIDTHS.get(table, {}), repeated)
         warehouse.write(passing, "validated", table, run_at)
         quarantined = warehouse.write(failing, "quarantine", table, run_at)
+        warehouse.unstage(f"{table}_repeated", run_at)
         return quarantined.select(
             F.lit(SOURCE_FILE_NAMES[table]).alias("table_name"),
             to_text(key).alias("key_value"),

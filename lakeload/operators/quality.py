@@ -25,11 +25,14 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return duplicate_keys(df, key).where(F.col(key).isNotNull()).select(key)
 
 
-def split_valid(df: DataFrame, key: str, widths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+def split_valid(
+    df: DataFrame, key: str, widths: Mapping[str, int], repeated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``(passing, quarantined)``: quarantined rows carry the ``rules`` they break (``repeated_key``
-    included); passing rows break none and keep the input's columns."""
+    included); passing rows break none and keep the input's columns. ``repeated`` are the
+    :func:`repeated_keys`, if already known."""
     checked = rule_violations(df, key, widths)
-    repeated = repeated_keys(df, key).withColumn("__repeated", F.lit(True))
+    repeated = (repeated_keys(df, key) if repeated is None else repeated).withColumn("__repeated", F.lit(True))
     marked = checked.join(repeated, key, "left").withColumn(
         "rules",
         F.when(F.col("__repeated"), F.array_union(F.array(F.lit("repeated_key")), F.col("rules"))).otherwise(

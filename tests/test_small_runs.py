@@ -76,3 +76,12 @@ def test_history_of_many_runs_shuffles_no_version_ids(spark):
     again = snapshot_init(history.select("k", "updated_at"), "k")
     ids = lambda df: sorted(r["scd_id"] for r in df.collect())
     assert ids(history) == ids(again) and len(set(ids(history))) == 9
+
+
+def test_checked_rows_are_not_shuffled_to_meet_few_repeated_keys(spark, stored):
+    rows = stored.read("bronze", "things")
+    rows = rows.unionByName(rows.where("id < 3"))
+    repeated = stored.stage(repeated_keys(rows, "id"), "repeated", DAYS[0])
+    passing, failing = split_valid(rows, "id", {"value": 2}, repeated)
+    assert "hashpartitioning" not in plan_text(passing) and "BroadcastHashJoin" in plan_text(passing)
+    assert passing.count() == 0 and failing.where("array_contains(rules, 'repeated_key')").count() == 6
