@@ -7,9 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.llm import mixing, phrases, spellings
+from lakeload.llm.common import BASE, mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, word string, n long, slot long, key string, a long"
 draw = random.Random(5)
@@ -112,6 +115,16 @@ def test_collocations_equal_brute_force(monkeypatch, docs, no_docs, rows, least,
     assert phrases.collocations(no_docs).count() == 0
 
 
+def test_each_range_of_phrases_is_summed_alone(spark, docs):
+    """Otherwise a task holds the phrases of several ranges at once."""
+    counted = phrases.count_phrases(docs, 1).where("b IS NOT NULL AND c IS NULL").select("a", "b", F.input_file_name()).collect()
+    codes = np.array([r[:2] for r in counted]).astype(np.uint64)
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = phrases._part_of(mix(codes[:, 0] * np.uint64(BASE) + codes[:, 1]), parts)
+    held = {(r[2], x) for r, x in zip(counted, ranges.tolist(), strict=True)}
+    assert len(held) == len({f for f, _ in held}) == len(set(ranges.tolist())) > 4
+
+
 def test_scores_are_exact(spark):
     counts = [(10**13 + 7, 10**13 + 9, 10**13 + 11), (3, 7, 9), (5, 5, 5)]
     table = spark.createDataFrame(counts, "a long, l long, r long")
