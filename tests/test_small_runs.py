@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.operators import relational
 from lakeload.operators.history import advance_many, snapshot_init
 from lakeload.operators.quality import repeated_keys, split_valid
-from lakeload.plans.bronze import SPECS, load_table, stage_order_times
+from lakeload.plans.bronze import SPECS, load_table, stage_order_times, stage_user_times
 from lakeload.plans.silver import count_history, open_table, snapshot_fact
 from lakeload.sources.storage import Warehouse, changes_table
 from tests.test_plans import plan_text
@@ -60,6 +60,29 @@ def test_a_later_history_run_writes_only_versions_that_begin_or_end(spark):
     assert written.count() == 2 and len(warehouse.versions("silver", open_table("fact_order_items"))) == 1
 
 
+def test_a_later_run_does_not_shuffle_addresses_to_meet_few_changed_users(spark):
+    """Made-up addresses of 50 users, two of whom changed."""
+    at, later = dt.datetime(2025, 1, 1), dt.datetime(2026, 4, 1)
+    addresses = spark.range(50).selectExpr(
+        "id AS address_id", "id AS user_id", "'p' AS province", "'c' AS city", "'1' AS postal_code", "'a' AS full_address")
+    users = lambda changed: spark.range(50).select(F.col("id").alias("user_id"), F.lit(at).cast("timestamp_ntz").alias("created_at"), F.when(
+        F.col("id") < changed, F.lit(later)).otherwise(F.lit(at)).cast("timestamp_ntz").alias("updated_at"))
+    warehouse, spec = Warehouse.fresh(spark, "addresses"), SPECS["user_addresses"]
+    assert stage_user_times(warehouse, users(0), DAYS[0], None).count() == 50
+    load_table(warehouse, spec, {"user_addresses": addresses, "users": users(0)}, DAYS[0])
+    times = stage_user_times(warehouse, users(2), DAYS[1], DAYS[0])
+    assert times.count() == 2
+    sources = {"user_addresses": addresses, "users": times}
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning" not in plan_text(spec.changes(sources, DAYS[1], DAYS[0]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    result = load_table(warehouse, spec, sources, DAYS[1], since=DAYS[0])
+    assert (result.changed_rows, result.row_count) == (2, 50)
+
+
 def test_key_counts_are_dealt_by_the_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(relational, "KEYS_PER_TASK", 10)
     df = spark.range(95).selectExpr("nullif(id % 90, 7) AS k")
